@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CORE_PATTERN = r"^([0-9]+)\.([0-9]+)\.([0-9]+)(-.+)?$"
+CORE_PATTERN = r"^([0-9]+)\.([0-9]+)\.([0-9]+)(-(?s:.+))?\z"
 
 
 def version_core(vers: Column) -> Column:
@@ -26,7 +26,7 @@ def is_valid_version(vers: Column) -> Column:
 
 def is_stable_version(vers: Column) -> Column:
     core = version_core(vers)
-    return F.coalesce(core.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+$"), F.lit(False))
+    return F.coalesce(core.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\z"), F.lit(False))
 
 
 def version_part(vers: Column, index: int) -> Column:
