@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from binforge.functions.targets import TARGETS, build_os
 from binforge.operators.releases import for_each_target
+from binforge.operators.telemetry import FAILED_STATUSES
 
 QUEUES = ("failed", "requested", "popular")
 DEFAULT_SEED = 42
@@ -42,20 +43,32 @@ def queue_shuffle_key(seed: int, target: Column, queue: Column) -> Column:
     return F.md5(F.concat_ws("|", F.lit(str(seed)), target, queue))
 
 
-def candidate_queues(failed: DataFrame, requested: DataFrame, popular: DataFrame) -> DataFrame:
+def request_demand(events: DataFrame) -> DataFrame:
+    """Distinct (target, crate, version) requested, flagged when any request failed.
+
+    One aggregation serves both demand queues: every row is ``requested`` and rows with
+    a source-build or not-found status are also ``failed``.
+    """
+    failed = F.col("status").isin(list(FAILED_STATUSES))
+    return events.groupBy("target", "crate", "version").agg(
+        F.coalesce(F.bool_or(failed), F.lit(False)).alias("failed")
+    )
+
+
+def candidate_queues(demand: DataFrame, popular: DataFrame) -> DataFrame:
     """Bag union of the three queues as (queue, target, crate, version).
 
-    ``failed`` and ``requested`` are (target, crate, version) demand rows; rows for
-    targets the farm does not build are in no queue. ``popular`` is a list of crates,
-    paired with every target and a NULL version.
+    ``demand`` is :func:`request_demand` output; rows for targets the farm does not build
+    are in no queue. ``popular`` is a list of crates, paired with every target and a
+    NULL version.
     """
     known = F.col("target").isin(TARGETS)
-    f = failed.filter(known).select(F.lit("failed").alias("queue"), "target", "crate", "version")
-    r = requested.filter(known).select(F.lit("requested").alias("queue"), "target", "crate", "version")
+    names = F.when(F.col("failed"), F.array(F.lit("failed"), F.lit("requested"))).otherwise(F.array(F.lit("requested")))
+    d = demand.filter(known).select(F.explode(names).alias("queue"), "target", "crate", "version")
     p = for_each_target(popular.select("crate")).select(
         F.lit("popular").alias("queue"), "target", "crate", F.lit(None).cast("string").alias("version")
     )
-    return f.unionByName(r).unionByName(p)
+    return d.unionByName(p)
 
 
 def without_excluded(queues: DataFrame, excluded: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ line" is the smallest ``seq``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from binforge.functions.versions import is_stable_version, is_valid_version, with_version_parts
@@ -70,29 +70,43 @@ def malformed_index_lines(index: DataFrame) -> DataFrame:
     return dedupe_lines(flagged)
 
 
-def build_features(latest_with_features: DataFrame) -> DataFrame:
-    """Features and default-feature switch for each (name, vers, features) row.
+def feature_columns(name: Column, features: Column) -> tuple[Column, Column]:
+    """(features, no_default_features) expressions for a package name and its features map.
 
     Overrides win; otherwise the map keys containing a self-contained marker, joined by
     ',' in stored key order, or '' when none match.
     """
-    keys = F.map_keys(F.col("features"))
+    keys = F.map_keys(features)
     wanted = F.filter(keys, lambda k: k.contains(SELF_CONTAINED_FEATURE_MARKERS[0]) | k.contains(SELF_CONTAINED_FEATURE_MARKERS[1]))
     derived = F.coalesce(F.array_join(wanted, ","), F.lit(""))
-    features = None
+    chosen = None
     no_default = None
-    for name, (feat, no_def) in FEATURE_OVERRIDES.items():
-        cond = F.col("name") == F.lit(name)
-        features = F.when(cond, F.lit(feat)) if features is None else features.when(cond, F.lit(feat))
+    for package, (feat, no_def) in FEATURE_OVERRIDES.items():
+        cond = name == F.lit(package)
+        chosen = F.when(cond, F.lit(feat)) if chosen is None else chosen.when(cond, F.lit(feat))
         no_default = F.when(cond, F.lit(no_def)) if no_default is None else no_default.when(cond, F.lit(no_def))
+    return chosen.otherwise(derived), no_default.otherwise(F.lit(False))
+
+
+def build_features(latest_with_features: DataFrame) -> DataFrame:
+    """Features and default-feature switch for each (name, vers, features) row."""
+    features, no_default = feature_columns(F.col("name"), F.col("features"))
     return latest_with_features.select(
-        "name",
-        "vers",
-        features.otherwise(derived).alias("features"),
-        no_default.otherwise(F.lit(False)).alias("no_default_features"),
+        "name", "vers", features.alias("features"), no_default.alias("no_default_features")
     )
 
 
+def line_features(index: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Features map of the earliest index line of each wanted (name, vers).
+
+    ``wanted`` must be small (it is broadcast): the planner passes its picks, at most
+    the build budget.
+    """
+    keys = F.broadcast(wanted.select("name", "vers").distinct())
+    lines = index.select("name", "vers", "seq", "features").join(keys, ["name", "vers"], "left_semi")
+    return lines.groupBy("name", "vers").agg(F.min_by("features", "seq").alias("features"))
+
+
 def index_first_lines(index: DataFrame) -> DataFrame:
     """Distinct (name, vers) with the yank flag of the pair's smallest-seq line."""
     return index.groupBy("name", "vers").agg(F.min_by("yanked", "seq").alias("yanked"))

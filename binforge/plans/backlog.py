@@ -36,10 +36,8 @@ def queues_frame(
     events = tele.events_in_period(
         Tables(spark, data_dir).install_events(["ts", "crate", "version", "target", "status"]), as_of, period
     )
-    failed = tele.requested_versions(events, tele.FAILED_STATUSES)
-    requested = tele.requested_versions(events)
     popular = popular_packages_frame(spark, data_dir, minimum_downloads)
-    queues = ops.candidate_queues(failed, requested, popular)
+    queues = ops.candidate_queues(ops.request_demand(events), popular)
     return ops.without_excluded(queues, excluded_frame(spark, data_dir))
 
 
@@ -90,20 +88,29 @@ def next_builds(
     positioned = ops.shuffle_queues(queues_frame(spark, data_dir, as_of, period), seed, max_pos)
     if dedupe:
         positioned = positioned.dropDuplicates(["target", "crate", "version"])
-    stable = stable_frame(spark, data_dir, ["features"])
-    latest = vops.latest_versions(stable, ["features"])
-    resolved = vops.resolve_versions(positioned, stable, latest, ["features"])
+    stable = stable_frame(spark, data_dir)
+    latest = vops.latest_versions(stable)
+    resolved = vops.resolve_versions(positioned, stable, latest)
     assets = rops.asset_keys(Tables(spark, data_dir).release_assets(["tag", "assets"]))
     eligible = rops.unbuilt(resolved, assets)
     if dedupe:
         eligible = eligible.dropDuplicates(["target", "crate", "vers"])
-    picks = ops.fair_sample(eligible, chosen_budget, seed, max_pos)
-    featured = vops.build_features(picks.select(F.col("crate").alias("name"), "vers", "features", "target", "pos"))
-    feats = picks.select("crate", "vers", "target", "pos").join(
-        featured.select(F.col("name").alias("crate"), "vers", "features", "no_default_features").distinct(),
-        ["crate", "vers"],
+    # The picks are at most the budget; cutting their lineage here lets the feature
+    # lookup reuse them without planning the whole backlog a second time.
+    picks = ops.fair_sample(eligible, chosen_budget, seed, max_pos).checkpoint(eager=True)
+    index = Tables(spark, data_dir).version_index(["name", "vers", "seq", "features"])
+    feats = vops.line_features(index, picks.select(F.col("crate").alias("name"), "vers"))
+    with_feats = picks.join(
+        F.broadcast(feats.withColumnRenamed("name", "crate")), ["crate", "vers"], "left"
+    )
+    features, no_default = vops.feature_columns(F.col("crate"), F.col("features"))
+    orders = ops.build_orders(
+        with_feats.select(
+            "crate", F.col("vers").alias("version"), "target", features.alias("features"),
+            no_default.alias("no_default_features"),
+        ),
+        branch,
     )
-    orders = ops.build_orders(feats.withColumnRenamed("vers", "version"), branch)
     key = result_key(os.path.abspath(data_dir), as_of, period, branch, chosen_budget, max_pos, seed, dedupe)
     return _write_orders(spark, orders, os.path.join(output_root(spark, out_dir), "dispatch", key))
 
