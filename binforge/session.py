@@ -78,3 +78,42 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Jobs that run Python on executors (the listing parser) need the package there. When
+    it is not installed on the cluster, a zip of it is placed in the shared folder and
+    added with ``addPyFile``; doing so twice in one application is a no-op.
+    """
+    import hashlib
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha256()
+    files = []
+    for folder, _, names in sorted(os.walk(package_dir)):
+        for name in sorted(names):
+            if name.endswith(".py") or name.endswith(".sql"):
+                path = os.path.join(folder, name)
+                files.append(path)
+                with open(path, "rb") as handle:
+                    digest.update(path.encode() + handle.read())
+    target_dir = os.path.join(shared_dir(spark), "binforge", "lib")
+    os.makedirs(target_dir, exist_ok=True)
+    archive = os.path.join(target_dir, f"binforge-{digest.hexdigest()[:16]}.zip")
+    if not os.path.exists(archive):
+        partial = f"{archive}.{os.getpid()}.part"
+        with zipfile.ZipFile(partial, "w") as bundle:
+            for path in files:
+                bundle.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+        os.replace(partial, archive)
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
