@@ -33,6 +33,11 @@ def asset_rows(release_assets: DataFrame) -> DataFrame:
     )
 
 
+def asset_pairs(release_assets: DataFrame) -> DataFrame:
+    """(tag, asset) pairs as listed, repeats kept: enough for semi and anti joins."""
+    return asset_rows(release_assets).select("tag", "asset")
+
+
 def asset_keys(release_assets: DataFrame) -> DataFrame:
     """Distinct (tag, asset) pairs, the lookup side of every archive test."""
     return asset_rows(release_assets).select("tag", "asset").distinct()

@@ -29,11 +29,13 @@ def dedupe_lines(index: DataFrame) -> DataFrame:
     return index.dropDuplicates(["name", "seq"])
 
 
-def stable_versions(index: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def stable_versions(index: DataFrame, keep: list[str] | None = None, distinct_lines: bool = True) -> DataFrame:
     """Index lines with a non-empty name, a stable version and ``yanked`` false.
 
     Filtering runs before the de-duplicating shuffle so only surviving lines move.
-    Output: name, vers, seq, major, minor, patch, plus any ``keep`` columns.
+    Consumers that pick one line per package or version (``max_by``, ``min_by``,
+    ``distinct``) are indifferent to repeated lines and pass ``distinct_lines=False`` to
+    skip that shuffle. Output: name, vers, seq, major, minor, patch, plus ``keep``.
     """
     extra = list(keep or [])
     kept = index.filter(
@@ -42,7 +44,8 @@ def stable_versions(index: DataFrame, keep: list[str] | None = None) -> DataFram
         & is_stable_version(F.col("vers"))
         & (F.col("yanked") == F.lit(False))
     ).select("name", "vers", "seq", *extra)
-    return with_version_parts(dedupe_lines(kept)).select(
+    lines = dedupe_lines(kept) if distinct_lines else kept
+    return with_version_parts(lines).select(
         "name", "vers", "seq", "major", "minor", "patch", *extra
     )
 

@@ -91,7 +91,7 @@ def next_builds(
     stable = stable_frame(spark, data_dir)
     latest = vops.latest_versions(stable)
     resolved = vops.resolve_versions(positioned, stable, latest)
-    assets = rops.asset_keys(Tables(spark, data_dir).release_assets(["tag", "assets"]))
+    assets = rops.asset_pairs(Tables(spark, data_dir).release_assets(["tag", "assets"]))
     eligible = rops.unbuilt(resolved, assets)
     if dedupe:
         eligible = eligible.dropDuplicates(["target", "crate", "vers"])
@@ -126,6 +126,6 @@ def recheck_package(
     latest = vops.latest_versions(stable, ["features"])
     featured = vops.build_features(latest)
     per_target = rops.for_each_target(featured.withColumnRenamed("name", "crate"))
-    assets = rops.asset_keys(Tables(spark, data_dir).release_assets(["tag", "assets"]))
+    assets = rops.asset_pairs(Tables(spark, data_dir).release_assets(["tag", "assets"]))
     missing = rops.unbuilt(per_target, assets)
     return ops.build_orders(missing.withColumnRenamed("vers", "version"), branch)

@@ -20,6 +20,10 @@ def _assets(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.asset_keys(Tables(spark, data_dir).release_assets(["tag", "assets"]))
 
 
+def _asset_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.asset_pairs(Tables(spark, data_dir).release_assets(["tag", "assets"]))
+
+
 def _popular_latest(spark: SparkSession, data_dir: str, minimum_downloads: int) -> DataFrame:
     popular = popular_packages_frame(spark, data_dir, minimum_downloads).distinct()
     latest = latest_frame(spark, data_dir).select(F.col("name").alias("crate"), "vers")
@@ -80,7 +84,7 @@ def yanked_binaries(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = keyed.withColumn("tag", ops.current_tag(F.col("crate"), F.col("vers"))).unionByName(
         keyed.withColumn("tag", ops.legacy_tag(F.col("crate"), F.col("vers"), F.col("target")))
     )
-    found = candidates.join(_assets(spark, data_dir), ["tag", "asset"], "left_semi")
+    found = candidates.join(_asset_pairs(spark, data_dir), ["tag", "asset"], "left_semi")
     return found.select("crate", "vers", "target", "tag").distinct()
 
 
@@ -120,7 +124,7 @@ def unbuilt_candidates(
 ) -> DataFrame:
     """Per target, requested and resolved versions with no archive under their current tag."""
     resolved = resolved_demand(spark, data_dir, as_of, period).filter(F.col("target").isin(list(ops.TARGETS)))
-    missing = ops.unbuilt(resolved, _assets(spark, data_dir), force)
+    missing = ops.unbuilt(resolved, _asset_pairs(spark, data_dir), force)
     return missing.select("target", "crate", F.col("version").alias("requested"), "vers")
 
 
@@ -142,7 +146,7 @@ def unserved_demand(
     stable = stable_frame(spark, data_dir)
     latest = vops.latest_versions(stable)
     resolved = vops.resolve_versions(per_request, stable, latest).filter(F.col("target").isin(list(ops.TARGETS)))
-    missing = ops.unbuilt(resolved, _assets(spark, data_dir))
+    missing = ops.unbuilt(resolved, _asset_pairs(spark, data_dir))
     return missing.groupBy("target", "crate", "vers").agg(
         F.sum("events").alias("events"), F.sum("from_source").alias("from_source")
     )

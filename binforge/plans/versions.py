@@ -20,8 +20,11 @@ def _index(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -
     return Tables(spark, data_dir).version_index(INDEX_COLUMNS + list(extra or []))
 
 
-def stable_frame(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
-    return ops.stable_versions(_index(spark, data_dir, keep), keep)
+def stable_frame(
+    spark: SparkSession, data_dir: str, keep: list[str] | None = None, distinct_lines: bool = False
+) -> DataFrame:
+    """Stable index lines; repeated lines are kept unless ``distinct_lines`` (see the operator)."""
+    return ops.stable_versions(_index(spark, data_dir, keep), keep, distinct_lines)
 
 
 def latest_frame(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
@@ -29,8 +32,8 @@ def latest_frame(spark: SparkSession, data_dir: str, keep: list[str] | None = No
 
 
 def stable_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, unyanked, non-prerelease index lines with their numeric parts."""
-    return stable_frame(spark, data_dir)
+    """Valid, unyanked, non-prerelease index lines with their numeric parts, one per (name, seq)."""
+    return stable_frame(spark, data_dir, distinct_lines=True)
 
 
 def latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
