@@ -56,16 +56,22 @@ def apply_defaults(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: state kept on one machine's disk would be lost
-    with that machine.
+    On a cluster the setting is required: state kept on one machine's disk would be lost
+    with that machine. A local-mode session runs on one machine, so where the setting is
+    unset it gets a fresh folder of its own, as tests do.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        import tempfile
+
+        path = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="binforge-state-"))
     return path
 
 

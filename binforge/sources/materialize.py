@@ -17,6 +17,15 @@ def result_key(*parts: object) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
+def code_digest(*modules) -> str:
+    """A digest of the source of ``modules``, so saved results change when the code does."""
+    digest = hashlib.sha256()
+    for module in modules:
+        with open(module.__file__, "rb") as handle:
+            digest.update(handle.read())
+    return digest.hexdigest()[:16]
+
+
 def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
     """Where jobs keep their outputs: ``out_dir`` or the library folder under the shared dir."""
     return out_dir if out_dir else os.path.join(shared_dir(spark), "binforge")
