@@ -9,6 +9,7 @@ its own version instead of adding to it.
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from binforge.operators import ingest as ingest_ops
-from binforge.sources.materialize import output_root, result_key
+from binforge.sources.materialize import code_digest, output_root, result_key
 from binforge.sources.tables import TABLE_COLUMNS, table_path
 
 REQUEST_KEYS = ["crate", "target", "version", "status"]
@@ -136,7 +137,10 @@ def daily_requests_bounded(events: DataFrame, lateness: str = "1 day") -> DataFr
 
 
 def _paths(spark: SparkSession, name: str, data_dir: str, out_dir: str | None) -> tuple[str, str]:
-    base = os.path.join(output_root(spark, out_dir), "streams", name, result_key(os.path.abspath(data_dir)))
+    # A checkpoint belongs to one version of the query: a changed query starts afresh
+    # rather than resuming state it cannot read.
+    version = code_digest(sys.modules[__name__], ingest_ops)
+    base = os.path.join(output_root(spark, out_dir), "streams", name, result_key(os.path.abspath(data_dir), version))
     return os.path.join(base, "table"), os.path.join(base, "checkpoint")
 
 
