@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from binforge.functions.targets import TARGETS, build_os
+from binforge.operators.ordering import positions_by_bucket
 from binforge.operators.releases import for_each_target
 from binforge.operators.telemetry import FAILED_STATUSES
 
@@ -76,21 +77,29 @@ def without_excluded(queues: DataFrame, excluded: DataFrame) -> DataFrame:
     return queues.join(excluded.select("target", "crate"), ["target", "crate"], "left_anti")
 
 
-def shuffle_queues(queues: DataFrame, seed: int = DEFAULT_SEED, max_pos: int | None = None) -> DataFrame:
+def shuffle_queues(queues: DataFrame, seed: int = DEFAULT_SEED, max_pos: int | None = None, hash_prefix: int = 3) -> DataFrame:
     """Give each entry a 0-based random position within its (queue, target).
 
     With ``max_pos`` only positions up to it are produced; the filter on the raw row
     number lets Spark plan a window group limit, so each task keeps at most
     ``max_pos + 1`` rows per queue before the shuffle, whatever the queue's size.
+
+    Without it every entry is numbered. The shuffle key is an md5 in hex, so its first
+    ``hash_prefix`` digits split each queue into up to ``16 ** hash_prefix`` ordered,
+    evenly filled buckets that are numbered in parallel (see ``positions_by_bucket``).
     """
     shared_target = F.when(F.col("queue") == "popular", F.lit("")).otherwise(F.col("target"))
     keyed = queues.withColumn(
         "_k", row_shuffle_key(seed, F.col("queue"), shared_target, F.col("crate"), F.col("version"))
     )
+    if max_pos is None:
+        numbered = positions_by_bucket(
+            keyed, ["queue", "target"], F.substring("_k", 1, hash_prefix),
+            [F.col("_k"), F.col("crate"), F.col("version")],
+        )
+        return numbered.select("queue", "target", "crate", "version", "pos")
     w = Window.partitionBy("queue", "target").orderBy("_k", "crate", "version")
-    ranked = keyed.withColumn("_rn", F.row_number().over(w))
-    if max_pos is not None:
-        ranked = ranked.filter(F.col("_rn") <= max_pos + 1)
+    ranked = keyed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= max_pos + 1)
     return ranked.select("queue", "target", "crate", "version", (F.col("_rn") - 1).cast("int").alias("pos"))
 
 

@@ -67,3 +67,17 @@ def test_build_orders_fail_on_an_unknown_target(spark):
                                   "crate string, version string, target string, features string, no_default_features boolean")
     with pytest.raises(Exception, match="unrecognised target"):
         ops.build_orders(picks).collect()
+
+
+def test_bucketed_numbering_equals_one_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = [("requested", t, f"c{i}", None if i % 7 == 0 else f"1.{i % 3}.0") for t in TARGETS[:4] for i in range(300)]
+    rows += [("failed", TARGETS[0], None, None), ("failed", TARGETS[0], "", None)]
+    queues = spark.createDataFrame(rows, "queue string, target string, crate string, version string")
+    got = collect_set(ops.shuffle_queues(queues, seed=3, hash_prefix=2))
+    keyed = queues.withColumn("_k", ops.row_shuffle_key(3, F.col("queue"), F.col("target"), F.col("crate"), F.col("version")))
+    w = Window.partitionBy("queue", "target").orderBy("_k", "crate", "version")
+    expected = collect_set(keyed.select("queue", "target", "crate", "version", (F.row_number().over(w) - 1).cast("int").alias("pos")))
+    assert got == expected
