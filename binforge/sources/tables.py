@@ -97,6 +97,33 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# Validated base reads, per application and path. A job reads the same table many times
+# (every operator that needs it); listing its files and reading a footer each time costs
+# the driver far more than planning does. Like a catalog's relation cache, this assumes
+# a table does not change under a running application; ``refresh_tables`` drops it.
+_BASE_READS: dict[tuple[str, str], DataFrame] = {}
+
+
+def refresh_tables() -> None:
+    """Forget cached table reads so the next read lists the files again."""
+    _BASE_READS.clear()
+
+
+def _base_read(spark: SparkSession, path: str, name: str) -> DataFrame:
+    key = (spark.sparkContext.applicationId, path)
+    cached = _BASE_READS.get(key)
+    if cached is not None and cached.sparkSession is spark:
+        return cached
+    try:
+        df = spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            raise MissingInputError(f"table {name!r} not found at {path}") from exc
+        raise
+    _BASE_READS[key] = df
+    return df
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None
 ) -> DataFrame:
@@ -106,12 +133,7 @@ def read_table(
     """
     wanted = list(columns) if columns is not None else list(TABLE_COLUMNS[name])
     path = table_path(data_dir, name)
-    try:
-        df = spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            raise MissingInputError(f"table {name!r} not found at {path}") from exc
-        raise
+    df = _base_read(spark, path, name)
     present = set(df.columns)
     missing = [c for c in wanted if c not in present]
     if missing:
