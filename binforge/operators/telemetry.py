@@ -16,6 +16,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from binforge.functions.dates import utc_day
 from binforge.functions.targets import TARGETS
 
 DEFAULT_AS_OF = datetime(2026, 12, 1, 0, 0, 0, tzinfo=timezone.utc)
@@ -75,7 +76,7 @@ def requested_packages(events: DataFrame) -> DataFrame:
 def daily_install_counts(events: DataFrame) -> DataFrame:
     """Installs and distinct packages per (UTC day, target, status)."""
     return (
-        events.groupBy(F.to_date("ts").alias("day"), "target", "status")
+        events.groupBy(utc_day(F.col("ts")).alias("day"), "target", "status")
         .agg(F.sum("count").alias("installs"), F.countDistinct("crate").alias("packages"))
     )
 
@@ -109,7 +110,7 @@ def install_outcome_share(events: DataFrame, targets: DataFrame) -> DataFrame:
 
 def agent_adoption(events: DataFrame) -> DataFrame:
     """Per (UTC day, agent): events, distinct packages, and events without a status."""
-    return events.groupBy(F.to_date("ts").alias("day"), "agent").agg(
+    return events.groupBy(utc_day(F.col("ts")).alias("day"), "agent").agg(
         F.count(F.lit(1)).alias("events"),
         F.countDistinct("crate").alias("packages"),
         F.count_if(F.col("status").isNull()).alias("without_status"),
@@ -136,7 +137,7 @@ def approx_distinct_packages_per_day(events: DataFrame, rsd: float = 0.01) -> Da
     With ``rsd=0.01`` the standard error is 1 %, so a 5 % bound holds with a wide margin;
     the sketch is fixed-size, so memory does not grow with the number of packages.
     """
-    return events.groupBy(F.to_date("ts").alias("day")).agg(
+    return events.groupBy(utc_day(F.col("ts")).alias("day")).agg(
         F.approx_count_distinct("crate", rsd).cast("double").alias("packages_estimate")
     )
 

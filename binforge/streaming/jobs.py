@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from binforge.functions.dates import utc_day
 from binforge.operators import ingest as ingest_ops
 from binforge.sources.materialize import code_digest, output_root, result_key
 from binforge.sources.tables import TABLE_COLUMNS, table_path
@@ -52,7 +53,7 @@ def start_install_event_ingest(
     Reports are stateless to ingest, so no watermark is needed and none is dropped for
     arriving late; the file sink's log makes each batch land exactly once.
     """
-    events = ingest_ops.ingest_install_reports(reports).withColumn("day", F.to_date("ts"))
+    events = ingest_ops.ingest_install_reports(reports).withColumn("day", utc_day(F.col("ts")))
     writer = (
         events.writeStream.format("parquet")
         .outputMode("append")
@@ -133,7 +134,7 @@ def daily_requests_bounded(events: DataFrame, lateness: str = "1 day") -> DataFr
         .groupBy(F.window("ts", "1 day").alias("w"), *REQUEST_KEYS)
         .agg(F.count(F.lit(1)).alias("events"), F.max("ts").alias("last_seen"))
     )
-    return windowed.select(F.to_date(F.col("w.start")).alias("day"), *REQUEST_KEYS, "events", "last_seen")
+    return windowed.select(utc_day(F.col("w.start")).alias("day"), *REQUEST_KEYS, "events", "last_seen")
 
 
 def _paths(spark: SparkSession, name: str, data_dir: str, out_dir: str | None) -> tuple[str, str]:
