@@ -29,6 +29,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "unknown_package_requests": telemetry.unknown_package_requests,
     "approx_distinct_packages_per_day": telemetry.approx_distinct_packages_per_day,
     "approx_top_requested_packages": telemetry.approx_top_requested_packages,
+    "version_adoption": telemetry.version_adoption,
     "stable_versions": versions.stable_versions,
     "latest_versions": versions.latest_versions,
     "malformed_index_lines": versions.malformed_index_lines,
@@ -43,6 +44,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "release_asset_inventory": releases.release_asset_inventory,
     "unbuilt_candidates": releases.unbuilt_candidates,
     "unserved_demand": releases.unserved_demand,
+    "stale_binaries_by_target": releases.stale_binaries_by_target,
     "recent_failure_days": ledger.recent_failure_days,
     "excluded_packages": ledger.excluded_packages,
     "ledger_failure_trend": ledger.ledger_failure_trend,

@@ -150,3 +150,33 @@ def unserved_demand(
     return missing.groupBy("target", "crate", "vers").agg(
         F.sum("events").alias("events"), F.sum("from_source").alias("from_source")
     )
+
+
+def stale_binaries_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target: packages with any built version, how many serve an outdated one, and the share.
+
+    Built from the same per-(package, target) newest-built versions as ``stale_binaries``,
+    reduced to one row per target; every target appears, with zeros when nothing is built.
+    """
+    stable = stable_frame(spark, data_dir)
+    pairs = ops.for_each_target(stable.withColumnRenamed("name", "crate"))
+    built = ops.with_archive_flags(pairs, _assets(spark, data_dir)).filter(F.col("current_built"))
+    order = F.struct("major", "minor", "patch", (-F.col("seq")).alias("neg_seq"))
+    newest = built.groupBy("crate", "target").agg(F.max_by(F.struct("major", "minor", "patch"), order).alias("b"))
+    latest_parts = vops.latest_versions(stable, ["major", "minor", "patch"]).select(
+        F.col("name").alias("crate"), F.struct("major", "minor", "patch").alias("l")
+    )
+    flagged = newest.join(latest_parts, "crate").withColumn("stale", F.col("b") < F.col("l"))
+    per_target = flagged.groupBy("target").agg(
+        F.count(F.lit(1)).alias("built_packages"), F.count_if(F.col("stale")).alias("stale_packages")
+    )
+    joined = F.broadcast(targets_frame(spark).select("target")).join(per_target, "target", "left")
+    out = joined.select(
+        "target",
+        F.coalesce("built_packages", F.lit(0)).cast("bigint").alias("built_packages"),
+        F.coalesce("stale_packages", F.lit(0)).cast("bigint").alias("stale_packages"),
+    )
+    return out.withColumn(
+        "stale_share",
+        F.when(F.col("built_packages") > 0, F.col("stale_packages") / F.col("built_packages")).cast("double"),
+    )

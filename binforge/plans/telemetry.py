@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from binforge.functions.targets import targets_frame
 from binforge.operators import telemetry as ops
+from binforge.operators import versions as vops
 from binforge.sources.tables import Tables
 
 
@@ -88,3 +90,32 @@ def approx_distinct_packages_per_day(spark: SparkSession, data_dir: str) -> Data
 def approx_top_requested_packages(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most requested packages from a one-pass frequent-items sketch."""
     return ops.approx_top_requested_packages(_events(spark, data_dir, ["crate"]), k)
+
+
+def version_adoption(
+    spark: SparkSession, data_dir: str, as_of: datetime = ops.DEFAULT_AS_OF, period: timedelta = ops.DEFAULT_PERIOD
+) -> DataFrame:
+    """Per requested package: how much of the period's demand asks for the latest version.
+
+    ``latest_requests`` counts events with no version (meaning latest) or with the
+    package's latest stable version; ``pinned_requests`` counts the rest, and
+    ``pinned_versions`` how many distinct other versions were asked for. Pinned demand
+    tells the farm whether older versions deserve binaries too. Events are summarised per
+    (crate, version) before meeting the index, so a hot package costs one row per version.
+    """
+    events = period_events(spark, data_dir, as_of, period, ["ts", "crate", "version"]).filter(F.col("crate").isNotNull())
+    per_version = events.groupBy("crate", "version").agg(F.count(F.lit(1)).alias("n"))
+    index = Tables(spark, data_dir).version_index(["name", "vers", "yanked", "seq"])
+    latest = vops.latest_versions(vops.stable_versions(index, distinct_lines=False)).select(
+        F.col("name").alias("crate"), F.col("vers").alias("latest_vers")
+    )
+    joined = per_version.join(latest, "crate", "left")
+    # A pinned version of a package without a stable version counts as pinned.
+    on_latest = F.coalesce(F.col("version").isNull() | (F.col("version") == F.col("latest_vers")), F.lit(False))
+    return joined.groupBy("crate").agg(
+        F.first("latest_vers", ignorenulls=True).alias("latest_vers"),
+        F.sum("n").alias("events"),
+        F.sum(F.when(on_latest, F.col("n")).otherwise(0)).alias("latest_requests"),
+        F.sum(F.when(~on_latest, F.col("n")).otherwise(0)).alias("pinned_requests"),
+        F.count(F.when(~on_latest, F.col("version"))).alias("pinned_versions"),
+    )
