@@ -1,3 +1,3 @@
 SELECT CAST(timezone('UTC', ts) AS DATE) AS day, target, status,
-  SUM(count) AS installs, COUNT(DISTINCT crate) AS packages
+  CAST(SUM(count) AS BIGINT) AS installs, COUNT(DISTINCT crate) AS packages
 FROM install_events GROUP BY 1, 2, 3

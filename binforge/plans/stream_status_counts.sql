@@ -1,2 +1,2 @@
-SELECT target, status, SUM(count) AS installs, MAX(ts) AS last_ts
+SELECT target, status, CAST(SUM(count) AS BIGINT) AS installs, MAX(ts) AS last_ts
 FROM install_events GROUP BY target, status

@@ -25,8 +25,8 @@ j AS (
   SELECT p.*, l.vers AS latest_vers, COALESCE(p.version IS NULL OR p.version = l.vers, false) AS on_latest
   FROM per_version p LEFT JOIN latest l ON l.name = p.crate
 )
-SELECT crate, any_value(latest_vers) AS latest_vers, SUM(n) AS events,
-  SUM(CASE WHEN on_latest THEN n ELSE 0 END) AS latest_requests,
-  SUM(CASE WHEN on_latest THEN 0 ELSE n END) AS pinned_requests,
+SELECT crate, any_value(latest_vers) AS latest_vers, CAST(SUM(n) AS BIGINT) AS events,
+  CAST(SUM(CASE WHEN on_latest THEN n ELSE 0 END) AS BIGINT) AS latest_requests,
+  CAST(SUM(CASE WHEN on_latest THEN 0 ELSE n END) AS BIGINT) AS pinned_requests,
   COUNT(CASE WHEN NOT on_latest THEN version END) AS pinned_versions
 FROM j GROUP BY crate

@@ -55,11 +55,29 @@ def spark_rows(df) -> list[tuple]:
     return normalise_rows([tuple(r) for r in df.collect()])
 
 
+# Spark type names and the DuckDB types that hold the same values.
+SPARK_TO_DUCKDB = {
+    "string": "VARCHAR",
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "boolean": "BOOLEAN",
+    "double": "DOUBLE",
+    "date": "DATE",
+    "timestamp": "TIMESTAMP WITH TIME ZONE",
+    "array<string>": "VARCHAR[]",
+}
+
+
 def duckdb_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list[tuple]]:
     rel = con.sql(sql)
     return list(rel.columns), normalise_rows(rel.fetchall())
 
 
+def type_mismatches(df, con: duckdb.DuckDBPyConnection, sql: str) -> list[tuple]:
+    rel = con.sql(sql)
+    return [(c, t, str(d)) for (c, t), d in zip(df.dtypes, rel.types) if SPARK_TO_DUCKDB.get(t) != str(d)]
+
+
 def diff_summary(left: list[tuple], right: list[tuple], limit: int = 5) -> str:
     from collections import Counter
 

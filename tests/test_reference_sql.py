@@ -7,7 +7,7 @@ import os
 import pytest
 
 from binforge import catalog
-from tests.compare import diff_summary, duckdb_connection, duckdb_rows, spark_rows
+from tests.compare import diff_summary, duckdb_connection, duckdb_rows, spark_rows, type_mismatches
 
 WITH_SQL = sorted(name for name in catalog.JOBS if catalog.reference_sql(name) is not None)
 
@@ -36,5 +36,6 @@ def test_matches_reference_sql(spark, data_root_dir, out_dir, name, dataset):
     df = fn(spark, data_dir, **kwargs)
     columns, expected = duckdb_rows(con, catalog.reference_sql(name))
     assert df.columns == columns
+    assert type_mismatches(df, con, catalog.reference_sql(name)) == []
     got = spark_rows(df)
     assert got == expected, diff_summary(got, expected)
