@@ -23,6 +23,7 @@ DEFAULT_AS_OF = datetime(2026, 12, 1, 0, 0, 0, tzinfo=timezone.utc)
 DEFAULT_PERIOD = timedelta(days=1)
 FAILED_STATUSES = ("built-from-source", "not-found")
 EVENT_COLUMNS = ["ts", "crate", "version", "target", "agent", "status", "count"]
+PARTITION_DAY = "day"
 
 
 def as_utc(instant: datetime) -> datetime:
@@ -39,7 +40,13 @@ def events_in_period(
     """
     end = as_utc(as_of)
     start = end - period
-    return events.filter((F.col("ts") >= F.lit(start)) & (F.col("ts") <= F.lit(end)))
+    kept = events.filter((F.col("ts") >= F.lit(start)) & (F.col("ts") <= F.lit(end)))
+    if PARTITION_DAY in events.columns:
+        # A day-partitioned table: the same range on the partition column prunes whole
+        # days before any file is opened, then the partition column is dropped again.
+        first, last = start.astimezone(timezone.utc).date(), end.astimezone(timezone.utc).date()
+        kept = kept.filter(F.col(PARTITION_DAY).between(F.lit(first), F.lit(last))).drop(PARTITION_DAY)
+    return kept
 
 
 def filter_requests(

@@ -89,6 +89,12 @@ TABLE_COLUMNS: dict[str, dict[str, str]] = {
 }
 
 
+# Partition columns a stored table may carry (a date-partitioned event table). When the
+# stored layout has one it is kept beside the selected columns, so period filters can
+# prune whole partitions before any file is opened.
+PARTITION_COLUMNS: dict[str, str] = {"install_events": "day", "install_reports": "day"}
+
+
 class MissingInputError(RuntimeError):
     """A table or one of its required columns is absent."""
 
@@ -147,6 +153,9 @@ def read_table(
             exprs.append(df[column].cast(declared).alias(column))
         else:
             exprs.append(df[column])
+    partition = PARTITION_COLUMNS.get(name)
+    if partition and partition in present and partition not in wanted:
+        exprs.append(df[partition])
     return df.select(*exprs)
 
 

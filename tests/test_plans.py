@@ -46,3 +46,24 @@ def test_no_python_in_job_plans(spark, sf001, name):
     text = plan_text(catalog.JOBS[name](spark, sf001))
     assert not any(node in text for node in PYTHON_NODES), name
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
+
+
+def test_day_partitioned_events_are_pruned_and_give_the_same_rows(spark, sf0001):
+    import os
+    import tempfile
+
+    from binforge.functions.dates import utc_day
+    from binforge.sources.tables import read_table
+    from pyspark.sql import functions as F
+    from tests.compare import spark_rows
+
+    folder = tempfile.mkdtemp(prefix="binforge-partitioned-")
+    events = read_table(spark, sf0001, "install_events")
+    events.withColumn("day", utc_day(F.col("ts"))).write.partitionBy("day").parquet(os.path.join(folder, "install_events.parquet"))
+    partitioned = catalog.JOBS["events_in_period"](spark, folder)
+    flat = catalog.JOBS["events_in_period"](spark, sf0001)
+    assert partitioned.columns == flat.columns
+    assert spark_rows(partitioned) == spark_rows(flat)
+    text = plan_text(partitioned)
+    assert "PartitionFilters: [isnotnull(day" in text and "day#" in text
+    assert spark_rows(catalog.JOBS["requested_versions"](spark, folder)) == spark_rows(catalog.JOBS["requested_versions"](spark, sf0001))
