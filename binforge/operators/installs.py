@@ -16,13 +16,14 @@ NOT_FOUND_MARKER = "The requested URL returned error: 404"
 DEFAULT_BASE_URL = "https://downloads.example.test/releases/download"
 
 
-def normalize_requests(requests: DataFrame) -> DataFrame:
+def normalize_requests(requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """(request_id, crate, version, target, error) from raw requests.
 
     The spec splits at its first ``@`` ('' for ``a@``, NULL without ``@``); an override
     replaces the version. Without an explicit target the host triple is canonicalised:
     cut at ``-`` into at most four parts, fewer than three is an error, and a third part
-    of exactly ``linux`` makes the vendor ``unknown``.
+    of exactly ``linux`` makes the vendor ``unknown``. ``keep`` passes other request
+    columns through, so later steps need no join back to the requests.
     """
     spec = F.col("spec")
     at = F.instr(spec, "@")
@@ -44,7 +45,8 @@ def normalize_requests(requests: DataFrame) -> DataFrame:
     target = F.when(given, F.col("target")).otherwise(host_target)
     error = F.when(~given & ~F.coalesce(host_valid, F.lit(False)), F.lit("invalid host triple"))
     return requests.select(
-        "request_id", crate.alias("crate"), version.alias("version"), target.alias("target"), error.alias("error")
+        "request_id", crate.alias("crate"), version.alias("version"), target.alias("target"), error.alias("error"),
+        *(keep or []),
     )
 
 
@@ -72,25 +74,35 @@ def classify_outcomes(requests: DataFrame) -> DataFrame:
     )
 
 
-def outcome_by_target(normalized: DataFrame, outcomes: DataFrame, requests: DataFrame) -> DataFrame:
-    joined = normalized.select("request_id", "target").join(outcomes, "request_id").join(
-        requests.select("request_id", "fallback"), "request_id"
+def outcome_by_target(requests: DataFrame) -> DataFrame:
+    """Requests and fallback-enabled requests per (canonical target, status).
+
+    Target and status are both computed from the request row itself, so this is one
+    projection and one partially aggregated grouping: no join of requests with requests.
+    """
+    normalized = normalize_requests(
+        requests.withColumn(
+            "status",
+            outcome_status(F.col("primary_error"), F.col("legacy_error"), F.col("fallback"), F.col("source_build_ok")),
+        ),
+        keep=["status", "fallback"],
     )
-    return joined.groupBy("target", "status").agg(
+    return normalized.groupBy("target", "status").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("fallback")).alias("with_fallback")
     )
 
 
 def resolve_artifacts(
-    normalized: DataFrame, fallback: DataFrame, latest: DataFrame, assets: DataFrame, base_url: str = DEFAULT_BASE_URL
+    normalized: DataFrame, latest: DataFrame, assets: DataFrame, base_url: str = DEFAULT_BASE_URL
 ) -> DataFrame:
     """Which archive would serve each request, or what the installer would do instead.
 
+    ``normalized`` is :func:`normalize_requests` output that kept ``fallback``.
     ``latest`` supplies (name, vers) for unpinned requests. Actions: ``current`` and
     ``legacy`` (with the download URL), ``source`` when fallback is allowed, else
     ``unavailable`` with the reason.
     """
-    reqs = normalized.join(fallback.select("request_id", "fallback"), "request_id")
+    reqs = normalized
     latest_sel = latest.select(F.col("name").alias("_lname"), F.col("vers").alias("_lvers"))
     with_latest = reqs.join(latest_sel, reqs.crate == latest_sel._lname, "left")
     version = F.when(F.col("version").isNotNull(), F.col("version")).otherwise(F.col("_lvers"))

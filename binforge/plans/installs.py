@@ -25,20 +25,15 @@ def classify_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Install outcomes per canonical target."""
-    t = Tables(spark, data_dir)
-    normalized = ops.normalize_requests(t.install_requests(REQUEST_KEY_COLUMNS))
-    outcomes = ops.classify_outcomes(t.install_requests(ATTEMPT_COLUMNS))
-    return ops.outcome_by_target(normalized, outcomes, t.install_requests(["request_id", "fallback"]))
+    return ops.outcome_by_target(Tables(spark, data_dir).install_requests(REQUEST_KEY_COLUMNS + ATTEMPT_COLUMNS[1:]))
 
 
 def install_coverage(spark: SparkSession, data_dir: str, base_url: str = ops.DEFAULT_BASE_URL) -> DataFrame:
     """For every request: the archive that serves it, a source build, or why neither."""
     t = Tables(spark, data_dir)
-    normalized = ops.normalize_requests(t.install_requests(REQUEST_KEY_COLUMNS))
+    normalized = ops.normalize_requests(t.install_requests(REQUEST_KEY_COLUMNS + ["fallback"]), keep=["fallback"])
     assets = rops.asset_keys(t.release_assets(["tag", "assets"]))
-    return ops.resolve_artifacts(
-        normalized, t.install_requests(["request_id", "fallback"]), latest_frame(spark, data_dir), assets, base_url
-    )
+    return ops.resolve_artifacts(normalized, latest_frame(spark, data_dir), assets, base_url)
 
 
 def declared_latest_from(metadata: DataFrame) -> DataFrame:

@@ -64,13 +64,13 @@ def test_artifact_resolution_tries_current_then_legacy_then_source(spark):
         ])
     )
     normalized = spark.createDataFrame(
-        [(1, "cargo-update", "18.0.0", t, None), (2, "old", "1.0.0", t, None), (3, "nonexisting_crate_12345", "99", "unknown", None),
-         (4, "nope", "1.0.0", t, None), (5, "latest-less", None, t, None), (6, "x", None, None, "invalid host triple")],
-        "request_id bigint, crate string, version string, target string, error string",
+        [(1, "cargo-update", "18.0.0", t, None, False), (2, "old", "1.0.0", t, None, False),
+         (3, "nonexisting_crate_12345", "99", "unknown", None, True), (4, "nope", "1.0.0", t, None, False),
+         (5, "latest-less", None, t, None, True), (6, "x", None, None, "invalid host triple", True)],
+        "request_id bigint, crate string, version string, target string, error string, fallback boolean",
     )
-    fallback = spark.createDataFrame([(1, False), (2, False), (3, True), (4, False), (5, True), (6, True)], "request_id bigint, fallback boolean")
     latest = spark.createDataFrame([], "name string, vers string")
-    got = {r.request_id: (r.action, r.url, r.error) for r in ops.resolve_artifacts(normalized, fallback, latest, assets, "https://dl").collect()}
+    got = {r.request_id: (r.action, r.url, r.error) for r in ops.resolve_artifacts(normalized, latest, assets, "https://dl").collect()}
     assert got[1] == ("current", f"https://dl/cargo-update-18.0.0/cargo-update-18.0.0-{t}.tar.gz", None)
     assert got[2] == ("legacy", f"https://dl/old-1.0.0-{t}/old-1.0.0-{t}.tar.gz", None)
     assert got[3] == ("source", None, None)
