@@ -2,8 +2,9 @@
 
 Every job keeps its progress in a checkpoint folder, so a stopped job resumes where it
 left off: the file sink commits each batch once through its metadata log, and the
-upserting sinks rewrite a versioned table per batch id, so a replayed batch overwrites
-its own version instead of adding to it.
+upserting sinks write each batch's changed rows (and now and then a full snapshot) into
+folders named by the batch id, so a replayed batch overwrites its own files instead of
+adding to them.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from binforge.sources.tables import TABLE_COLUMNS, table_path
 
 REQUEST_KEYS = ["crate", "target", "version", "status"]
 STATUS_KEYS = ["target", "status"]
-VERSION_COLUMN = "v"
+EPOCH_COLUMN = "epoch"
 
 
 def _schema(name: str) -> str:
@@ -64,38 +65,69 @@ def start_install_event_ingest(
     return writer.start(out_path)
 
 
-def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed version of a versioned table, optionally older than ``before``."""
+def _epochs(spark: SparkSession, path: str, before: int | None = None) -> list[int]:
+    """Committed epochs under ``path`` (folders ``epoch=N``), optionally older than ``before``."""
     try:
-        versions = spark.read.parquet(path)
+        frame = spark.read.parquet(path)
     except Exception:
-        return None
-    candidates = versions.select(VERSION_COLUMN).distinct()
+        return []
+    epochs = frame.select(EPOCH_COLUMN).distinct()
     if before is not None:
-        candidates = candidates.filter(F.col(VERSION_COLUMN) < before)
-    newest = candidates.agg(F.max(VERSION_COLUMN)).first()[0]
-    if newest is None:
+        epochs = epochs.filter(F.col(EPOCH_COLUMN) < before)
+    return sorted(r[0] for r in epochs.collect())
+
+
+def current_state(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame | None:
+    """The upserted table as of the newest committed epoch (or the newest before ``before``).
+
+    The newest snapshot holds every key; deltas written after it hold only the keys their
+    batches changed, so each key's row from the latest epoch wins.
+    """
+    snapshot_dir, delta_dir = os.path.join(path, "snapshot"), os.path.join(path, "delta")
+    snapshots = _epochs(spark, snapshot_dir, before)
+    base_epoch = snapshots[-1] if snapshots else None
+    deltas = [e for e in _epochs(spark, delta_dir, before) if base_epoch is None or e > base_epoch]
+    parts = []
+    if base_epoch is not None:
+        parts.append(spark.read.parquet(snapshot_dir).filter(F.col(EPOCH_COLUMN) == F.lit(base_epoch)))
+    if deltas:
+        parts.append(spark.read.parquet(delta_dir).filter(F.col(EPOCH_COLUMN).isin(deltas)))
+    if not parts:
         return None
-    return versions.filter(F.col(VERSION_COLUMN) == F.lit(newest)).drop(VERSION_COLUMN)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if not deltas:
+        return rows.drop(EPOCH_COLUMN)
+    values = [c for c in rows.columns if c not in keys and c != EPOCH_COLUMN]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH_COLUMN)).alias("_row"))
+    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def latest_version(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
+    """The upserted table at ``path`` as of its newest committed epoch."""
+    return current_state(spark, path, keys)
 
 
-def upsert_into(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+def upsert_into(path: str, keys: list[str], snapshot_every: int = 20) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts each batch's rows on ``keys`` into ``path``.
 
-    Version ``epoch`` is the previous version with the batch's keys replaced by the
-    batch's rows (keys compared NULL-safely). Replaying an epoch rewrites the same
-    version from the same predecessor, so a restart never applies a batch twice.
+    Each batch writes only the rows it changed, as the delta of its epoch; every
+    ``snapshot_every`` epochs (and when there is no snapshot yet) the full table is
+    written once more as a snapshot, so readers never merge more than that many deltas.
+    Both writes replace their own epoch's folder, so replaying an epoch after a restart
+    rewrites the same files instead of applying the batch twice. Keys compare NULL-safely.
     """
 
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        previous = latest_version(spark, path, before=epoch)
-        if previous is None:
-            merged = batch
-        else:
-            cond = [previous[k].eqNullSafe(batch[k]) for k in keys]
-            merged = previous.join(batch, cond, "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(os.path.join(path, f"{VERSION_COLUMN}={epoch}"))
+        batch.write.mode("overwrite").parquet(
+            os.path.join(path, "delta", f"{EPOCH_COLUMN}={epoch}")
+        )
+        snapshots = _epochs(spark, os.path.join(path, "snapshot"), epoch)
+        if not snapshots or epoch - snapshots[-1] >= snapshot_every:
+            state = current_state(spark, path, keys, before=epoch + 1)
+            state.write.mode("overwrite").parquet(
+                os.path.join(path, "snapshot", f"{EPOCH_COLUMN}={epoch}")
+            )
 
     return apply
 
@@ -158,7 +190,7 @@ def stream_recent_requests(spark: SparkSession, data_dir: str, out_dir: str | No
     out, checkpoint = _paths(spark, "recent_requests", data_dir, out_dir)
     events = read_stream(spark, table_path(data_dir, "install_events"), "install_events")
     start_upserting_aggregate(recent_requests_aggregate(events), REQUEST_KEYS, out, checkpoint).awaitTermination()
-    return latest_version(spark, out).select(*REQUEST_KEYS, "last_seen", "events")
+    return latest_version(spark, out, REQUEST_KEYS).select(*REQUEST_KEYS, "last_seen", "events")
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -166,7 +198,7 @@ def stream_status_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     out, checkpoint = _paths(spark, "status_counts", data_dir, out_dir)
     events = read_stream(spark, table_path(data_dir, "install_events"), "install_events")
     start_upserting_aggregate(status_counts_aggregate(events), STATUS_KEYS, out, checkpoint).awaitTermination()
-    return latest_version(spark, out).select(*STATUS_KEYS, "installs", "last_ts")
+    return latest_version(spark, out, STATUS_KEYS).select(*STATUS_KEYS, "installs", "last_ts")
 
 
 def stream_daily_requests_bounded(
@@ -193,6 +225,7 @@ __all__ = [
     "start_upserting_aggregate",
     "upsert_into",
     "latest_version",
+    "current_state",
     "recent_requests_aggregate",
     "status_counts_aggregate",
     "daily_requests_bounded",

@@ -39,7 +39,7 @@ def test_status_counts_equal_batch_across_restart(spark, sf0001):
             _publish(path, source)
         stream = jobs.read_stream(spark, source, "install_events", max_files_per_trigger=1)
         jobs.start_upserting_aggregate(jobs.status_counts_aggregate(stream), jobs.STATUS_KEYS, out, ckpt).awaitTermination()
-    got = jobs.latest_version(spark, out).select("target", "status", "installs", "last_ts")
+    got = jobs.latest_version(spark, out, jobs.STATUS_KEYS).select("target", "status", "installs", "last_ts")
     expected = jobs.status_counts_aggregate(events).select("target", "status", "installs", "last_ts")
     assert spark_rows(got) == spark_rows(expected)
 
@@ -54,7 +54,7 @@ def test_recent_requests_equal_batch_across_restart(spark, sf0001):
             _publish(path, source)
         stream = jobs.read_stream(spark, source, "install_events", max_files_per_trigger=1)
         jobs.start_upserting_aggregate(jobs.recent_requests_aggregate(stream), jobs.REQUEST_KEYS, out, ckpt).awaitTermination()
-    got = jobs.latest_version(spark, out).select(*jobs.REQUEST_KEYS, "last_seen", "events")
+    got = jobs.latest_version(spark, out, jobs.REQUEST_KEYS).select(*jobs.REQUEST_KEYS, "last_seen", "events")
     expected = jobs.recent_requests_aggregate(events)
     assert spark_rows(got) == spark_rows(expected)
 
@@ -84,3 +84,24 @@ def test_registered_stream_jobs_run_over_a_table_folder(spark, sf0001, out_dir):
     assert spark_rows(again) == spark_rows(counts)
     bounded = jobs.stream_daily_requests_bounded(spark, sf0001, out_dir=out_dir)
     assert set(bounded.columns) >= {"day", "crate", "target", "version", "status", "events", "last_seen"}
+
+
+def test_upserts_merge_deltas_and_snapshots_and_replays_are_idempotent(spark):
+    work = tempfile.mkdtemp(prefix="binforge-upsert-")
+    keys = ["k1", "k2"]
+    apply = jobs.upsert_into(work, keys, snapshot_every=2)
+    schema = "k1 string, k2 string, v bigint"
+    batches = [
+        [("a", None, 1), ("b", "x", 1)],
+        [("a", None, 2)],
+        [("c", "y", 3), ("b", "x", 5)],
+        [(None, None, 7)],
+    ]
+    for epoch, rows in enumerate(batches):
+        apply(spark.createDataFrame(rows, schema), epoch)
+    # replaying epoch 3 after a restart changes nothing
+    apply(spark.createDataFrame(batches[3], schema), 3)
+    got = {tuple(r) for r in jobs.latest_version(spark, work, keys).collect()}
+    assert got == {("a", None, 2), ("b", "x", 5), ("c", "y", 3), (None, None, 7)}
+    as_of_1 = {tuple(r) for r in jobs.current_state(spark, work, keys, before=2).collect()}
+    assert as_of_1 == {("a", None, 2), ("b", "x", 1)}
