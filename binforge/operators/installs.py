@@ -101,13 +101,17 @@ def resolve_artifacts(
     ``latest`` supplies (name, vers) for unpinned requests. Actions: ``current`` and
     ``legacy`` (with the download URL), ``source`` when fallback is allowed, else
     ``unavailable`` with the reason.
+
+    Many requests share one (package, version, target), a hot package above all, so the
+    version lookup and both archive lookups run once per distinct key; the requests meet
+    the result in a single join on that key (compared NULL-safely).
     """
-    reqs = normalized
-    latest_sel = latest.select(F.col("name").alias("_lname"), F.col("vers").alias("_lvers"))
-    with_latest = reqs.join(latest_sel, reqs.crate == latest_sel._lname, "left")
-    version = F.when(F.col("version").isNotNull(), F.col("version")).otherwise(F.col("_lvers"))
-    resolved = with_latest.withColumn("version", version).drop("_lname", "_lvers")
-    c, v, t = F.col("crate"), F.col("version"), F.col("target")
+    keys = normalized.select("crate", "version", "target").distinct()
+    latest_sel = latest.select(F.col("name").alias("crate"), F.col("vers").alias("_latest"))
+    resolved = keys.join(latest_sel, "crate", "left").withColumn(
+        "_resolved", F.coalesce(F.col("version"), F.col("_latest"))
+    )
+    c, v, t = F.col("crate"), F.col("_resolved"), F.col("target")
     keyed = (
         resolved.withColumn("_archive", archive_name(c, v, t))
         .withColumn("_cur", current_tag(c, v))
@@ -115,9 +119,19 @@ def resolve_artifacts(
     )
     cur = assets.select(F.col("tag").alias("_cur"), F.col("asset").alias("_archive"), F.lit(True).alias("_has_cur"))
     leg = assets.select(F.col("tag").alias("_leg"), F.col("asset").alias("_archive"), F.lit(True).alias("_has_leg"))
-    flagged = keyed.join(cur, ["_cur", "_archive"], "left").join(leg, ["_leg", "_archive"], "left")
+    found = keyed.join(cur, ["_cur", "_archive"], "left").join(leg, ["_leg", "_archive"], "left").select(
+        F.col("crate").alias("_k_crate"), F.col("version").alias("_k_version"), F.col("target").alias("_k_target"),
+        "_resolved", "_cur", "_leg", "_archive",
+        F.coalesce("_has_cur", F.lit(False)).alias("_has_cur"), F.coalesce("_has_leg", F.lit(False)).alias("_has_leg"),
+    )
+    cond = (
+        normalized.crate.eqNullSafe(found._k_crate)
+        & normalized.version.eqNullSafe(found._k_version)
+        & normalized.target.eqNullSafe(found._k_target)
+    )
+    flagged = normalized.join(found, cond, "left")
     has_error = F.col("error").isNotNull()
-    no_version = F.col("version").isNull()
+    no_version = F.col("_resolved").isNull()
     action = (
         F.when(has_error | no_version, F.lit("unavailable"))
         .when(F.col("_has_cur"), F.lit("current"))
@@ -137,8 +151,10 @@ def resolve_artifacts(
         .when(F.col("fallback"), F.lit(None))
         .otherwise(F.lit("not found"))
     )
+    version = F.col("_resolved")
     return flagged.select(
-        "request_id", "crate", "version", "target", action.alias("action"), url.cast("string").alias("url"), error.cast("string").alias("error")
+        "request_id", "crate", version.alias("version"), "target", action.alias("action"),
+        url.cast("string").alias("url"), error.cast("string").alias("error"),
     )
 
 
