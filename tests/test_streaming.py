@@ -105,3 +105,34 @@ def test_upserts_merge_deltas_and_snapshots_and_replays_are_idempotent(spark):
     assert got == {("a", None, 2), ("b", "x", 5), ("c", "y", 3), (None, None, 7)}
     as_of_1 = {tuple(r) for r in jobs.current_state(spark, work, keys, before=2).collect()}
     assert as_of_1 == {("a", None, 2), ("b", "x", 1)}
+
+
+def test_bounded_daily_demand_emits_closed_days_and_drops_late_events(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from tests.rows import frame
+
+    work = tempfile.mkdtemp(prefix="binforge-bounded-")
+    source, out, ckpt = os.path.join(work, "source"), os.path.join(work, "out"), os.path.join(work, "ckpt")
+    start = datetime(2026, 11, 1, tzinfo=timezone.utc)
+
+    def event(day, hour, crate="a"):
+        return (start + timedelta(days=day, hours=hour), crate, None, "t", None, "installed-from-tarball", 1)
+
+    first = [event(d, h) for d in range(3) for h in (1, 5)]
+    # the second file moves the watermark past day 3; its day-0 event arrives too late
+    second = [event(3, 2), event(4, 9), event(0, 3, crate="late")]
+    for i, rows in enumerate((first, second)):
+        staged = os.path.join(work, f"staged-{i}")
+        frame(spark, "install_events", rows).coalesce(1).write.parquet(staged)
+        _publish(staged, source)
+        stream = jobs.read_stream(spark, source, "install_events", max_files_per_trigger=1)
+        (
+            jobs.daily_requests_bounded(stream, "1 day")
+            .writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", ckpt).trigger(availableNow=True).start(out)
+            .awaitTermination()
+        )
+    got = {(str(r.day), r.crate, r.events) for r in spark.read.parquet(out).collect()}
+    # watermark = last event (day 4, 09:00) minus one day: days 0 to 2 are closed
+    assert got == {("2026-11-01", "a", 2), ("2026-11-02", "a", 2), ("2026-11-03", "a", 2)}
