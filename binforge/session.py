@@ -97,7 +97,6 @@ def ship_library(spark: SparkSession) -> None:
     added with ``addPyFile``; doing so twice in one application is a no-op.
     """
     import hashlib
-    import zipfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
@@ -112,14 +111,37 @@ def ship_library(spark: SparkSession) -> None:
                 files.append(path)
                 with open(path, "rb") as handle:
                     digest.update(path.encode() + handle.read())
+    name = f"binforge-{digest.hexdigest()[:16]}.zip"
     target_dir = os.path.join(shared_dir(spark), "binforge", "lib")
-    os.makedirs(target_dir, exist_ok=True)
-    archive = os.path.join(target_dir, f"binforge-{digest.hexdigest()[:16]}.zip")
-    if not os.path.exists(archive):
-        partial = f"{archive}.{os.getpid()}.part"
-        with zipfile.ZipFile(partial, "w") as bundle:
-            for path in files:
-                bundle.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
-        os.replace(partial, archive)
+    scheme = target_dir.split("://", 1)[0] if "://" in target_dir else "file"
+    if scheme == "file":
+        local_dir = target_dir[len("file://"):] if target_dir.startswith("file://") else target_dir
+        os.makedirs(local_dir, exist_ok=True)
+        archive = os.path.join(local_dir, name)
+        if not os.path.exists(archive):
+            _write_zip(files, package_dir, archive)
+    else:
+        # A distributed file system: build the zip beside the driver, then publish it.
+        import tempfile
+
+        staging = os.path.join(tempfile.mkdtemp(prefix="binforge-zip-"), name)
+        _write_zip(files, package_dir, staging)
+        jvm = spark.sparkContext._jvm
+        archive = f"{target_dir}/{name}"
+        target = jvm.org.apache.hadoop.fs.Path(archive)
+        fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(target):
+            fs.copyFromLocalFile(False, True, jvm.org.apache.hadoop.fs.Path(staging), target)
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def _write_zip(files: list[str], package_dir: str, archive: str) -> None:
+    """Zip ``files`` under their package-relative names, publishing the archive atomically."""
+    import zipfile
+
+    partial = f"{archive}.{os.getpid()}.part"
+    with zipfile.ZipFile(partial, "w") as bundle:
+        for path in files:
+            bundle.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    os.replace(partial, archive)
