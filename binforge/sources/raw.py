@@ -23,6 +23,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from binforge.sources.fs import exists as _exists
+from binforge.sources.fs import matches as _matches
 from binforge.sources.tables import TABLE_COLUMNS, MissingInputError
 
 # Dump file name -> table name used by the jobs.
@@ -43,23 +45,6 @@ RUN_SCHEMA = (
 RELEASE_SCHEMA = "assets array<struct<name: string, size: bigint, createdAt: timestamp>>"
 
 
-def _filesystem(spark: SparkSession, path: str):
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    hadoop_path, fs = _filesystem(spark, path)
-    return bool(fs.exists(hadoop_path))
-
-
-def _matches(spark: SparkSession, pattern: str) -> bool:
-    """True when the glob ``pattern`` matches at least one path."""
-    hadoop_path, fs = _filesystem(spark, pattern)
-    found = fs.globStatus(hadoop_path)
-    return found is not None and len(found) > 0
-
-
 def scan_registry_dump(spark: SparkSession, dump_dir: str) -> dict[str, DataFrame]:
     """The four registry tables from an unpacked dump, keyed by table name.
 

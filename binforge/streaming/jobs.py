@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from binforge.functions.dates import utc_day
 from binforge.operators import ingest as ingest_ops
+from binforge.sources.fs import is_dir
 from binforge.sources.materialize import code_digest, output_root, result_key
 from binforge.sources.tables import TABLE_COLUMNS, table_path
 
@@ -40,7 +41,7 @@ def read_stream(spark: SparkSession, source: str, name: str, max_files_per_trigg
     reader = spark.readStream.schema(_schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if source.endswith(".parquet") and not os.path.isdir(source):
+    if source.endswith(".parquet") and not is_dir(spark, source):
         folder, file_name = os.path.split(source)
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(source)
