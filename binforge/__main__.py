@@ -2,6 +2,7 @@
 
     python -m binforge list
     python -m binforge run popular_packages --data /path/to/tables [--out /path/to/result] [--show 20]
+    python -m binforge convert --out /path/to/tables [--dump D] [--index-mirror M] [--runs R --logs L] [--releases S]
 
 Results are written as Parquet with ``--out``, or shown with ``--show``. The session's
 ``spark.checkpoint.dir`` (set with ``--conf`` or by spark-submit) is where jobs keep
@@ -28,8 +29,33 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", default=None)
     run.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
+    conv = sub.add_parser("convert", help="turn raw inputs into the Parquet table folder")
+    conv.add_argument("--out", required=True)
+    conv.add_argument("--dump", help="unpacked registry dump (holding data/*.csv)")
+    conv.add_argument("--index-mirror", help="root of the sharded version index mirror")
+    conv.add_argument("--runs", help="JSON run listing")
+    conv.add_argument("--logs", help="folder of <run_id>.log files")
+    conv.add_argument("--releases", help="folder of <tag>.json release documents")
+    conv.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
+    if args.command == "convert":
+        from binforge.plans import convert
+
+        spark = build_session(args.master)
+        written = []
+        if args.dump:
+            written += convert.convert_registry_dump(spark, args.dump, args.out)
+        if args.index_mirror:
+            written += convert.convert_index_mirror(spark, args.index_mirror, args.out)
+        if args.runs and args.logs:
+            written += convert.convert_ci(spark, args.runs, args.logs, args.out)
+        if args.releases:
+            written += convert.convert_release_documents(spark, args.releases, args.out)
+        for path in written:
+            print(path)
+        return 0
+
     if args.command == "list":
         for name in sorted(catalog.JOBS):
             doc = (catalog.JOBS[name].__doc__ or "").strip().splitlines()

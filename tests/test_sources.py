@@ -138,3 +138,43 @@ def test_ledger_append_never_rewrites_and_scan_reads_text_files(spark):
         handle.write("ignored\n")
     got = sorted(tuple(r) for r in scan_failure_ledger(spark, text_root).collect())
     assert got == [("t1", "26-11-01", ""), ("t1", "26-11-01", " b\t"), ("t1", "26-11-01", "a")]
+
+
+def test_converted_raw_inputs_feed_the_jobs_unchanged(spark, sf0001):
+    """Render the registry and CI tables raw, convert them, and run jobs on the result."""
+    from binforge import catalog
+    from binforge.plans import convert
+
+    work = tempfile.mkdtemp(prefix="binforge-convert-")
+    dump = os.path.join(work, "dump")
+    os.makedirs(os.path.join(dump, "data"))
+    for file_name, table in raw.DUMP_TABLES.items():
+        df = read_table(spark, sf0001, table)
+        with open(os.path.join(dump, "data", f"{file_name}.csv"), "w", newline="", encoding="utf-8") as handle:
+            writer = csv.writer(handle)
+            writer.writerow(df.columns)
+            for row in _rows(df):
+                writer.writerow(["" if row[c] is None else (row[c].isoformat() if hasattr(row[c], "isoformat") else row[c])
+                                 for c in df.columns])
+    runs = read_table(spark, sf0001, "workflow_runs")
+    listing = sorted(_rows(runs), key=lambda r: (r["createdAt"], r["databaseId"]), reverse=True)
+    with open(os.path.join(work, "runs.json"), "w", encoding="utf-8") as handle:
+        json.dump(listing, handle)
+    logs_root = os.path.join(work, "logs")
+    os.makedirs(logs_root)
+    by_run: dict[int, list] = {}
+    for row in _rows(read_table(spark, sf0001, "build_logs")):
+        by_run.setdefault(row["run_id"], []).append(row)
+    for run_id, rows in by_run.items():
+        with open(os.path.join(logs_root, f"{run_id}.log"), "w", encoding="utf-8") as handle:
+            for row in sorted(rows, key=lambda r: r["line_no"]):
+                fields = [row["job"], row["step"]] + ([] if row["timestamp_and_message"] is None else [row["timestamp_and_message"]])
+                handle.write("\t".join(fields) + "\n")
+
+    out = os.path.join(work, "tables")
+    convert.convert_registry_dump(spark, dump, out)
+    convert.convert_ci(spark, os.path.join(work, "runs.json"), logs_root, out)
+    assert spark_rows(catalog.JOBS["registry_default_versions"](spark, out)) == spark_rows(
+        catalog.JOBS["registry_default_versions"](spark, sf0001)
+    )
+    assert spark_rows(catalog.JOBS["failure_report"](spark, out)) == spark_rows(catalog.JOBS["failure_report"](spark, sf0001))
