@@ -178,3 +178,50 @@ def test_converted_raw_inputs_feed_the_jobs_unchanged(spark, sf0001):
         catalog.JOBS["registry_default_versions"](spark, sf0001)
     )
     assert spark_rows(catalog.JOBS["failure_report"](spark, out)) == spark_rows(catalog.JOBS["failure_report"](spark, sf0001))
+
+
+def test_popular_packages_fail_on_missing_inputs_and_reuse_saved_results(spark, sf0001, out_dir):
+    import shutil
+
+    from binforge.plans import registry
+
+    folder = tempfile.mkdtemp(prefix="binforge-partial-")
+    for table in ("crates", "crate_versions", "default_versions"):
+        shutil.copy(os.path.join(sf0001, f"{table}.parquet"), os.path.join(folder, f"{table}.parquet"))
+    with pytest.raises(MissingInputError):
+        registry.popular_packages(spark, folder, out_dir=out_dir)
+
+    renamed = tempfile.mkdtemp(prefix="binforge-renamed-")
+    for table in ("crate_versions", "default_versions", "crate_downloads"):
+        shutil.copy(os.path.join(sf0001, f"{table}.parquet"), os.path.join(renamed, f"{table}.parquet"))
+    read_table(spark, sf0001, "crates").withColumnRenamed("name", "crate_name").write.parquet(os.path.join(renamed, "crates.parquet"))
+    with pytest.raises(MissingInputError):
+        registry.popular_packages(spark, renamed, out_dir=out_dir)
+
+    first = registry.popular_packages(spark, sf0001, out_dir=out_dir)
+    saved = os.listdir(os.path.join(out_dir, "popular_packages"))
+    again = registry.popular_packages(spark, sf0001, out_dir=out_dir)
+    assert spark_rows(first) == spark_rows(again) and len(saved) == 1
+    assert os.listdir(os.path.join(out_dir, "popular_packages")) == saved
+    higher = registry.popular_packages(spark, sf0001, minimum_downloads=10**12, out_dir=out_dir)
+    assert higher.count() == 0 and len(os.listdir(os.path.join(out_dir, "popular_packages"))) == 2
+
+
+def test_ingested_events_are_partitioned_by_utc_day(spark, sf0001, out_dir):
+    from binforge.plans import ingest
+
+    events = ingest.ingest_install_reports(spark, sf0001, out_dir=out_dir)
+    assert events.count() == read_table(spark, sf0001, "install_reports").count()
+    root = os.path.join(out_dir, "install_events")
+    table = os.path.join(root, os.listdir(root)[0])
+    days = sorted(d for d in os.listdir(table) if d.startswith("day="))
+    assert days and all(len(d) == len("day=2026-11-01") for d in days)
+
+
+def test_failure_report_writes_unexplained_runs_alongside(spark, sf0001, out_dir):
+    from binforge.plans import ci
+
+    ci.failure_report(spark, sf0001, out_dir=out_dir)
+    root = os.path.join(out_dir, "failure_report")
+    written = spark.read.parquet(os.path.join(root, os.listdir(root)[0], "runs_without_diagnostics"))
+    assert spark_rows(written) == spark_rows(ci.runs_without_diagnostics(spark, sf0001))
