@@ -72,14 +72,16 @@ def unbuilt(df: DataFrame, assets: DataFrame, force: bool = False, crate: str =
 
 
 def expected_asset(tag: Column, asset: Column) -> Column:
-    """True when ``asset`` follows the naming rules for ``tag``."""
-    cond = None
-    for t in TARGETS:
-        under_current = asset == F.concat(tag, F.lit(f"-{t}.tar.gz"))
-        under_legacy = tag.endswith(f"-{t}") & (asset == F.concat(tag, F.lit(".tar.gz")))
-        part = under_current | under_legacy
-        cond = part if cond is None else (cond | part)
-    return F.coalesce(cond, F.lit(False))
+    """True when ``asset`` follows the naming rules for ``tag``.
+
+    Both rules (``{tag}-{t}.tar.gz`` under a current tag, ``{tag}.tar.gz`` under a legacy
+    tag ending ``-{t}``) make the name end with ``-{t}.tar.gz``, and no target's suffix
+    ends another's, so the suffix alone names the one target to check.
+    """
+    t = target_of_suffix(asset, "-{t}.tar.gz")
+    under_current = asset == F.concat(tag, F.lit("-"), t, F.lit(".tar.gz"))
+    under_legacy = tag.endswith(F.concat(F.lit("-"), t)) & (asset == F.concat(tag, F.lit(".tar.gz")))
+    return F.coalesce(t.isNotNull() & (under_current | under_legacy), F.lit(False))
 
 
 def odd_release_assets(release_assets: DataFrame) -> DataFrame:
