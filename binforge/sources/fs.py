@@ -25,3 +25,24 @@ def matches(spark: SparkSession, pattern: str) -> bool:
     hadoop_path, fs = _filesystem(spark, pattern)
     found = fs.globStatus(hadoop_path)
     return found is not None and len(found) > 0
+
+
+def committed_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the ``column=value`` folders directly under ``path`` whose write committed.
+
+    A folder counts once the job committer has left its ``_SUCCESS`` marker in it, so a
+    write cut short by a lost executor or driver is never read. This lists folder names
+    only; no data file is opened, however many partitions there are.
+    """
+    hadoop_path, fs = _filesystem(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    jvm = spark.sparkContext._jvm
+    prefix = f"{column}="
+    values = []
+    for status in fs.listStatus(hadoop_path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                values.append(name[len(prefix):])
+    return values

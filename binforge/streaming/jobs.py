@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from binforge.functions.dates import utc_day
 from binforge.operators import ingest as ingest_ops
-from binforge.sources.fs import is_dir
+from binforge.sources.fs import committed_partitions, is_dir
 from binforge.sources.materialize import code_digest, output_root, result_key
 from binforge.sources.tables import TABLE_COLUMNS, table_path
 
@@ -68,14 +68,8 @@ def start_install_event_ingest(
 
 def _epochs(spark: SparkSession, path: str, before: int | None = None) -> list[int]:
     """Committed epochs under ``path`` (folders ``epoch=N``), optionally older than ``before``."""
-    try:
-        frame = spark.read.parquet(path)
-    except Exception:
-        return []
-    epochs = frame.select(EPOCH_COLUMN).distinct()
-    if before is not None:
-        epochs = epochs.filter(F.col(EPOCH_COLUMN) < before)
-    return sorted(r[0] for r in epochs.collect())
+    epochs = sorted(int(v) for v in committed_partitions(spark, path, EPOCH_COLUMN))
+    return [e for e in epochs if before is None or e < before]
 
 
 def current_state(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame | None:
