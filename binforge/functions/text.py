@@ -35,6 +35,9 @@ def decode_form_component(text: Column) -> Column:
     ``+`` becomes a space and ``%XX`` the byte XX; any other ``%`` stays literal. Bytes
     that do not form UTF-8 become U+FFFD, one per maximal invalid subsequence, as in
     standard lossy decoding.
+
+    Most components hold no ``%``; they skip the regular expressions and the decoder,
+    which only need to run on the rest.
     """
     # A lone '%' is escaped so the decoder keeps it literally.
     escaped = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
@@ -43,7 +46,8 @@ def decode_form_component(text: Column) -> Column:
     # folds them into one replacement. Swapping the lead for 0xFF (never valid) gives the
     # standard result.
     escaped = F.regexp_replace(escaped, "%(?i:ED)(?=%[ABab][0-9A-Fa-f])", "%FF")
-    return F.try_url_decode(escaped)
+    plus_only = F.when(F.instr(text, "+") > 0, F.translate(text, "+", " ")).otherwise(text)
+    return F.when(F.instr(text, "%") > 0, F.try_url_decode(escaped)).otherwise(plus_only)
 
 
 def decoded_is_lossy(raw: Column, decoded: Column) -> Column:
