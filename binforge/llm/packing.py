@@ -35,11 +35,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_ids(tokenizer)
+        words = word_ids(tokenizer)
         for batch in batches:
             rows, values = [], []
-            for row, ids in enumerate(encode([text.as_py() or b"" for text in batch.column(1)])):
-                ids += end
+            for row, text in enumerate(batch.column(1)):
+                ids = words.text_ids(text.as_py() or b"") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append(row)

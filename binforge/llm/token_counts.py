@@ -23,31 +23,43 @@ from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from binforge.llm.vocabulary import REMEMBERED, load_tokenizer
+from binforge.llm.vocabulary import LETTERS, REMEMBERED, byte_symbols, load_tokenizer
 from binforge.session import ship_library
 
 #: White space by the Unicode property that the tokenizers' patterns use.
 _SPACE = "\t\n\v\f\r \x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 #: A word with the white space before it, without the punctuation after it where the word is
 #: plain letters. No token spans two of these.
-_WORD = re.compile(f"[{_SPACE}]*(?:[A-Za-z]+(?=[!-/:-@])|[^{_SPACE}]+)|[{_SPACE}]+")
+_WORD = re.compile(f"[{_SPACE}]*(?:[{LETTERS}]+(?=[!-/:-@])|[^{_SPACE}]+)|[{_SPACE}]+")
+#: A word that is one piece.
+_ONE_PIECE = re.compile(f" ?[{LETTERS}]+")
 
 
-class PrefixCounter:
-    """Token counts at every prefix, for a byte-level BPE tokenizer from a .json file."""
+class PrefixCounter(dict):
+    """Token counts at every prefix, for a byte-level BPE tokenizer from a .json file.
+
+    As a dictionary it holds, for every word seen, the change of the count at each of its
+    characters, packed as 32-bit integers.
+    """
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = load_tokenizer(path)
         self.model = self.tokenizer.model
         self.tokens = Automaton()
         for token in self.tokenizer.get_vocab(with_added_tokens=False):
-            self.tokens.add_word(token, token)
+            self.tokens.add_word(token, (len(token), token))
         self.tokens.make_automaton()
         special = self.tokenizer.get_added_tokens_decoder().values()
         self.special = re.compile("|".join(re.escape(token.content) for token in special) or r"(?!)")
         self.adjacent: dict[tuple[str, str], bool] = {}
-        #: Change of the count at each character of a word, as packed 32-bit integers.
-        self.steps: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        counts = self._word_counts(word)
+        self[word] = steps = struct.pack(f"<{len(counts)}i", *map(sub, counts, [0, *counts]))
+        return steps
 
     def may_follow(self, before: str, token: str) -> bool:
         """Whether encoding the two tokens' text gives these two tokens."""
@@ -59,19 +71,26 @@ class PrefixCounter:
 
     def piece_counts(self, piece: str) -> list[int]:
         """Counts at the prefixes of 1, 2, ... symbols of a piece in the vocabulary's alphabet."""
-        counts, last, adjacent = [0], [""], self.adjacent
-        for at, token in self.tokens.iter(piece):  # every token in the piece, by where it ends
-            if at + 1 == len(counts):
-                start = at + 1 - len(token)
+        counts, last, done = [0], [""], 0
+        known = self.adjacent.get
+        for at, (size, token) in self.tokens.iter(piece):  # every token in the piece, by where it ends
+            if at == done:
+                start = at + 1 - size
                 pair = last[start], token
-                if adjacent[pair] if pair in adjacent else self.may_follow(*pair):
+                fits = known(pair)
+                if self.may_follow(*pair) if fits is None else fits:
                     counts.append(counts[start] + 1)
                     last.append(token)
+                    done += 1
         return counts[1:]
 
     def _word_counts(self, word: str) -> list[int]:
+        if _ONE_PIECE.fullmatch(word):
+            pieces = [(byte_symbols(word), (0, len(word)))]
+        else:
+            pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(word)
         counts: list[int] = []
-        for piece, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(word):
+        for piece, (start, end) in pieces:
             before = counts[-1] if counts else 0
             at = self.piece_counts(piece)
             if piece in ("'re", "'ve", "'ll"):
@@ -98,13 +117,8 @@ class PrefixCounter:
         return np.concatenate(parts).astype(np.int32)
 
     def _ordinary(self, text: str) -> np.ndarray:
-        words = _WORD.findall(text)
-        if len(self.steps) > REMEMBERED:
-            self.steps.clear()
-        for word in set(words).difference(self.steps):
-            counts = self._word_counts(word)
-            self.steps[word] = struct.pack(f"<{len(counts)}i", *map(sub, counts, [0, *counts]))
-        return np.cumsum(np.frombuffer(b"".join(map(self.steps.__getitem__, words)), "<i4"), dtype=np.int64)
+        steps = b"".join(map(self.__getitem__, _WORD.findall(text)))
+        return np.cumsum(np.frombuffer(steps, "<i4"), dtype=np.int64)
 
 
 @cache

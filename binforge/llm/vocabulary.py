@@ -3,13 +3,28 @@
 from __future__ import annotations
 
 import os
+import re
 import struct
-from collections.abc import Callable
 from functools import cache
 
 #: Words remembered per Python worker, about 200 bytes each.
 REMEMBERED = 1_000_000
 
+#: Letters whose lower case and normal form hold no surprises, as the inside of a class.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: Letters, then ASCII punctuation.
+_PLAIN = re.compile(rf"([{LETTERS}]*)([!-/:-@\[-`{{-~]*)")
+
+#: Byte-level vocabularies write printable bytes as themselves and all others as the
+#: characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_SYMBOLS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
+def byte_symbols(text: str) -> str:
+    """The text's UTF-8 bytes in the alphabet of byte-level vocabularies."""
+    return text.encode().decode("latin-1").translate(_SYMBOLS)
+
 
 @cache
 def load_tokenizer(path: str):
@@ -20,28 +35,50 @@ def load_tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
-@cache
-def word_ids(path: str) -> Callable[[list[bytes]], list[bytes]]:
-    """A function from UTF-8 texts to their ids, each packed as little-endian 32-bit integers.
+class WordIds(dict):
+    """The ids of words, as UTF-8 bytes, packed as little-endian 32-bit integers.
 
-    It encodes the words between white space one by one and remembers them, which gives the
-    ids of the whole text for tokenizers that drop white space. No special tokens are added.
+    Looking up a new word encodes and remembers it. For tokenizers that ignore case and white
+    space and split letters from punctuation, the ids of a text are those of its words.
     """
-    tokenizer = load_tokenizer(path)
-    known: dict[bytes, bytes] = {}
-
-    def encode(texts: list[bytes]) -> list[bytes]:
-        out = []
-        for text in texts:
-            words = text.split()
-            new = list(set(words).difference(known))
-            if new:
-                if len(known) + len(new) > REMEMBERED:
-                    known.clear()
-                    new = list(set(words))
-                found = tokenizer.encode_batch_fast([word.decode(errors="replace") for word in new], add_special_tokens=False)
-                known.update((word, struct.pack(f"<{len(one)}I", *one.ids)) for word, one in zip(new, found, strict=True))
-            out.append(b"".join(map(known.__getitem__, words)))
-        return out
-
-    return encode
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.tokenizer = load_tokenizer(path)
+        self.model = self.tokenizer.model
+        self.pieces: dict[str, bytes] = {"": b""}
+        for text in ("Déjà vu.", 'A|b  "c"!'):
+            if self.text_ids(text.encode()) != self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids):
+                raise ValueError(f"{path} does not encode word by word")
+
+    def text_ids(self, text: bytes) -> bytes:
+        """The ids of a text, without special tokens at its ends."""
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        text = word.decode(errors="replace")
+        if plain := _PLAIN.fullmatch(text):
+            ids = self._piece(plain[1].lower()) + self._piece(plain[2])
+        else:
+            ids = self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        self[word] = ids
+        return ids
+
+    def _piece(self, piece: str) -> bytes:
+        if piece not in self.pieces:
+            if len(self.pieces) >= REMEMBERED:
+                self.pieces = {"": b""}
+            self.pieces[piece] = self._packed([token.id for token in self.model.tokenize(byte_symbols(piece))])
+        return self.pieces[piece]
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@cache
+def word_ids(path: str) -> WordIds:
+    """One memory per Python process, so that words are remembered from task to task."""
+    return WordIds(path)
