@@ -99,7 +99,10 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = 3600) -> DataFrame
     undated = known.where("kind = 'revisit' and (canonical is null or at is null)")
     revisits = found.unionByName(undated, True).select("record_id", "url", "captured_at", F.col("own").alias("revisit"), "found_id")
     responses = known.where("kind = 'response'").groupBy(F.col("record_id").alias("found_id")).agg(F.first("own").alias("response"))
-    matched = revisits.join(responses, "found_id", "left")
+    # Where nothing was found, the revisit's own id spreads the rows over all tasks.
+    key = F.coalesce(F.col("v.found_id"), F.col("v.record_id"))
+    same = (key == F.col("r.found_id")) & F.col("v.found_id").isNotNull()
+    matched = revisits.alias("v").join(responses.alias("r"), same, "left").select("v.*", "r.response")
     resolution = F.when(F.col("response").isNull(), "missing").when(_same_validators(), "resolved").otherwise("changed")
     may_change = F.map_filter("revisit.headers", lambda name, _: ~name.isin(*CONTENT_HEADERS))
     kept = F.map_filter("response.headers", lambda name, _: ~F.array_contains(F.map_keys(may_change), name))
