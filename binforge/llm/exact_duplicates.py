@@ -14,8 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from binforge.llm.storage import SPACE, save
-from binforge.session import ship_library
+from binforge.llm.storage import SPACE, prepare_workers, save
 
 
 def text_digest(text: str = "text") -> Column:
@@ -45,7 +44,7 @@ def frequent_digests(digests: DataFrame, size: int = 1000) -> DataFrame:
     The summary of each partition is summed per value; a value with more than two in
     ``size`` of all rows is always found.
     """
-    ship_library(digests.sparkSession)
+    prepare_workers(digests.sparkSession)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = misra_gries(batches, size)

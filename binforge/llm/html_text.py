@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from binforge.session import ship_library
+from binforge.llm.storage import prepare_workers
+
 
 #: Frequent words of English, German, French and Spanish.
 COMMON_WORDS = frozenset(
@@ -168,7 +169,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Other columns are ignored; repeated rows are repeated in the result.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from binforge.llm.components import component_roots
-from binforge.llm.storage import save
-from binforge.session import ship_library
+from binforge.llm.storage import prepare_workers, save
 
 BITS = 64
 #: Shingles hashed at a time, so that a very long text needs little memory.
@@ -49,7 +48,7 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id, fingerprint`` (bigint) of every row; a null text counts as empty."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

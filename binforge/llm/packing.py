@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from binforge.llm.storage import save
+from binforge.llm.storage import prepare_workers, save
 from binforge.llm.vocabulary import word_ids
-from binforge.session import ship_library
 
 #: Groups into which documents of one length are dealt, so that no task numbers them all.
 BUCKETS = 256
@@ -30,7 +29,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int
     Returns ``doc_id, piece, start, length, ids_crc32`` per piece. The checksum is taken
     over the ids as little-endian 32-bit integers.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     end = np.array([end_id], "<u4").tobytes()
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 

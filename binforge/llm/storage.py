@@ -6,13 +6,22 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from binforge.session import shared_dir
+from binforge.session import shared_dir, ship_library
 
 #: White space that separates words, as the inside of a character class: space, tab,
 #: line feed, vertical tab, form feed and carriage return.
 SPACE = r"\x20\x09-\x0D"
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Make Python workers ready for texts: the library is there, and a batch stays small.
+
+    A batch always takes whole rows, so one long text may still exceed the 8 MB.
+    """
+    ship_library(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def save(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` into the shared folder and return it as read from there.
 

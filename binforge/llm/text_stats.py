@@ -10,7 +10,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from binforge.session import ship_library
+from binforge.llm.storage import prepare_workers
+
 
 WINDOW = 8
 _BYTES = np.arange(256)
@@ -99,6 +100,6 @@ def _measured(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 
 def text_stats(spark: SparkSession, text: str = "text") -> Column:
     """A struct of ``COUNTS`` and ``SHARES`` of column ``text``; null counts as empty."""
-    ship_library(spark)
+    prepare_workers(spark)
     fields = ", ".join([f"{name} bigint" for name in COUNTS] + [f"{name} double" for name in SHARES])
     return pandas_udf(_measured, fields)(F.col(text).cast("binary"))

@@ -23,8 +23,8 @@ from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from binforge.llm.storage import prepare_workers
 from binforge.llm.vocabulary import LETTERS, REMEMBERED, byte_symbols, load_tokenizer
-from binforge.session import ship_library
 
 #: White space by the Unicode property that the tokenizers' patterns use.
 _SPACE = "\t\n\v\f\r \x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
@@ -134,7 +134,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     characters; the array is empty for null and empty texts. No tokens are added at the
     ends, and special tokens' strings in a text count as the tokenizer counts them.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = prefix_counter(tokenizer)

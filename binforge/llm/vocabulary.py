@@ -7,8 +7,8 @@ import re
 import struct
 from functools import cache
 
-#: Words remembered per Python worker, about 200 bytes each.
-REMEMBERED = 1_000_000
+#: Words remembered per Python worker, about 150 bytes each.
+REMEMBERED = 800_000
 
 #: Letters whose lower case and normal form hold no surprises, as the inside of a class.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
@@ -68,7 +68,7 @@ class WordIds(dict):
 
     def _piece(self, piece: str) -> bytes:
         if piece not in self.pieces:
-            if len(self.pieces) >= REMEMBERED:
+            if len(self.pieces) >= REMEMBERED // 2:
                 self.pieces = {"": b""}
             self.pieces[piece] = self._packed([token.id for token in self.model.tokenize(byte_symbols(piece))])
         return self.pieces[piece]
