@@ -2,6 +2,7 @@
 
     python -m binforge list
     python -m binforge run popular_packages --data /path/to/tables [--out /path/to/result] [--show 20]
+    python -m binforge run next_builds --data D --param as_of=2026-12-24 --param "targets=['aarch64-apple-darwin']"
     python -m binforge convert --out /path/to/tables [--dump D] [--index-mirror M] [--runs R --logs L] [--releases S]
 
 Results are written as Parquet with ``--out``, or shown with ``--show``. The session's
@@ -12,12 +13,28 @@ saved results and streaming progress.
 from __future__ import annotations
 
 import argparse
+import ast
+import contextlib
 import sys
+from datetime import UTC, datetime
 
 from binforge import catalog
 from binforge.session import build_session, ship_library
 
 
+def parameter(text: str) -> tuple[str, object]:
+    """``name=value`` with the value as a Python literal, a time (UTC if it names no zone) or else plain text."""
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not name=value")
+    with contextlib.suppress(ValueError, SyntaxError):
+        return name, ast.literal_eval(value)
+    with contextlib.suppress(ValueError):
+        time = datetime.fromisoformat(value)
+        return name, time if time.tzinfo else time.replace(tzinfo=UTC)
+    return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="binforge")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -27,6 +44,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True, help="folder holding the <table>.parquet inputs")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
+    run.add_argument(
+        "--param", action="append", default=[], type=parameter, help="parameter of the job as name=value, such as as_of=2026-12-24"
+    )
     run.add_argument("--master", default=None)
     run.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
     conv = sub.add_parser("convert", help="turn raw inputs into the Parquet table folder")
@@ -36,6 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     conv.add_argument("--runs", help="JSON run listing")
     conv.add_argument("--logs", help="folder of <run_id>.log files")
     conv.add_argument("--releases", help="folder of <tag>.json release documents")
+    conv.add_argument("--ledger", help="failure ledger: a folder per target with a text file per day")
     conv.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -52,6 +73,8 @@ def main(argv: list[str] | None = None) -> int:
             written += convert.convert_ci(spark, args.runs, args.logs, args.out)
         if args.releases:
             written += convert.convert_release_documents(spark, args.releases, args.out)
+        if args.ledger:
+            written += convert.convert_failure_ledger(spark, args.ledger, args.out)
         for path in written:
             print(path)
         return 0
@@ -66,7 +89,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, extra=extra)
     if spark.conf.get("spark.checkpoint.dir", None):
         ship_library(spark)
-    result = catalog.run(spark, args.name, args.data)
+    result = catalog.run(spark, args.name, args.data, **dict(args.param))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show:

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from binforge.plans import backlog, ci, ingest, installs, ledger, registry, releases, telemetry, versions
+from binforge.plans import backlog, ci, ingest, installs, ledger, listings, registry, releases, telemetry, versions
 from binforge.streaming import jobs as streams
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -62,10 +62,17 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "runs_without_diagnostics": ci.runs_without_diagnostics,
     "failure_messages_by_target": ci.failure_messages_by_target,
     "run_outcomes_by_day": ci.run_outcomes_by_day,
+    "retry_effectiveness": ci.retry_effectiveness,
     "normalize_requests": installs.normalize_requests,
     "classify_outcomes": installs.classify_outcomes,
     "outcome_by_target": installs.outcome_by_target,
     "install_coverage": installs.install_coverage,
+    "declared_latest": installs.declared_latest,
+    "installed_binaries": installs.installed_binaries,
+    "extract_listings": listings.extract_listings,
+    "top_per_category": listings.top_per_category,
+    "merge_curated": listings.merge_curated,
+    "curated_popular_list": listings.curated_popular_list,
     "ingest_install_reports": ingest.ingest_install_reports,
     "malformed_install_reports": ingest.malformed_install_reports,
     "stream_install_events": streams.stream_install_events,

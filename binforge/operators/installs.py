@@ -151,7 +151,7 @@ def resolve_artifacts(
         .when(F.col("fallback"), F.lit(None))
         .otherwise(F.lit("not found"))
     )
-    version = F.col("_resolved")
+    version = F.when(has_error, F.col("version")).otherwise(F.col("_resolved"))
     return flagged.select(
         "request_id", "crate", version.alias("version"), "target", action.alias("action"),
         url.cast("string").alias("url"), error.cast("string").alias("error"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from binforge.operators import versions as vops
 from binforge.plans.ledger import excluded_frame
 from binforge.plans.registry import popular_packages_frame
 from binforge.plans.versions import stable_frame
+from binforge.sources.fs import qualified
 from binforge.sources.materialize import output_root, result_key
 from binforge.sources.tables import Tables
 
@@ -46,10 +48,17 @@ def build_queues(
     data_dir: str,
     as_of: datetime = tele.DEFAULT_AS_OF,
     period: timedelta = tele.DEFAULT_PERIOD,
-    seed: int = ops.DEFAULT_SEED,
+    seed: int | None = None,
 ) -> DataFrame:
-    """The failed, requested and popular queues per target, each in a seeded random order."""
-    return ops.shuffle_queues(queues_frame(spark, data_dir, as_of, period), seed)
+    """The failed, requested and popular queues per target, each in a random order.
+
+    Every call draws a new order unless it is given a ``seed``, which repeats one.
+    """
+    return ops.shuffle_queues(queues_frame(spark, data_dir, as_of, period), _seed(seed))
+
+
+def _seed(given: int | None) -> int:
+    return secrets.randbelow(2**31) if given is None else given
 
 
 def queue_sizes(
@@ -73,8 +82,9 @@ def next_builds(
     branch: str = ops.DEFAULT_BRANCH,
     budget: int | None = None,
     max_pos: int = ops.DEFAULT_MAX_POS,
-    seed: int = ops.DEFAULT_SEED,
+    seed: int | None = None,
     dedupe: bool = False,
+    targets: list[str] | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Choose the next builds: a budget of unbuilt, non-excluded candidates taken fairly.
@@ -83,9 +93,20 @@ def next_builds(
     queue), so the version and archive checks see at most ``30 * (max_pos + 1)`` rows
     however long the backlog is. The picks are written as JSON records, one per build,
     for a dispatcher to submit; nothing is dispatched here.
+
+    The queues are shuffled anew on every call, so each candidate gets its turn over time;
+    a given ``seed`` repeats a choice. ``targets`` limits the plan to some build targets.
     """
-    chosen_budget = budget if budget is not None else ops.DEFAULT_BUDGET_PER_TARGET * len(TARGETS)
-    positioned = ops.shuffle_queues(queues_frame(spark, data_dir, as_of, period), seed, max_pos)
+    seed = _seed(seed)
+    wanted = list(TARGETS) if targets is None else targets
+    if unknown := set(wanted) - set(TARGETS):
+        raise ValueError(f"unknown build targets: {sorted(unknown)}")
+    # The window keeps only the needed rows per task as long as Spark's limit covers them.
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(max(max_pos + 1, 1001)))
+    chosen_budget = budget if budget is not None else ops.DEFAULT_BUDGET_PER_TARGET * len(wanted)
+    positioned = ops.shuffle_queues(
+        queues_frame(spark, data_dir, as_of, period).filter(F.col("target").isin(wanted)), seed, max_pos
+    )
     if dedupe:
         positioned = positioned.dropDuplicates(["target", "crate", "version"])
     stable = stable_frame(spark, data_dir)
@@ -111,7 +132,7 @@ def next_builds(
         ),
         branch,
     )
-    key = result_key(os.path.abspath(data_dir), as_of, period, branch, chosen_budget, max_pos, seed, dedupe)
+    key = result_key(qualified(spark, data_dir), as_of, period, branch, chosen_budget, max_pos, seed, dedupe, *wanted)
     return _write_orders(spark, orders, os.path.join(output_root(spark, out_dir), "dispatch", key))
 
 

@@ -34,7 +34,7 @@ assets AS (
   SELECT DISTINCT tag, x.name AS asset FROM (SELECT tag, unnest(assets) AS x FROM release_assets)
 ),
 r AS (
-  SELECT n.request_id, n.crate, CASE WHEN n.version IS NOT NULL THEN n.version ELSE l.vers END AS version,
+  SELECT n.request_id, n.crate, CASE WHEN n.version IS NOT NULL OR n.error IS NOT NULL THEN n.version ELSE l.vers END AS version,
     n.target, n.error, q.fallback
   FROM norm n JOIN install_requests q ON q.request_id = n.request_id LEFT JOIN latest l ON l.name = n.crate
 ),

@@ -36,6 +36,16 @@ def install_coverage(spark: SparkSession, data_dir: str, base_url: str = ops.DEF
     return ops.resolve_artifacts(normalized, latest_frame(spark, data_dir), assets, base_url)
 
 
+def declared_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest stable version each package's stored registry document declares."""
+    return ops.declared_latest(Tables(spark, data_dir).registry_documents())
+
+
+def installed_binaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The binaries that each finished build installed, by its manifest."""
+    return ops.installed_binaries(Tables(spark, data_dir).install_manifests())
+
+
 def declared_latest_from(metadata: DataFrame) -> DataFrame:
     """Declared latest versions from a table of (package, body) metadata documents."""
     return ops.declared_latest(metadata)

@@ -11,6 +11,7 @@ from binforge.operators import ledger as ops
 from binforge.operators import logs as logops
 from binforge.operators import telemetry as tele
 from binforge.sources.ledger import append_ledger_rows
+from binforge.sources.fs import qualified
 from binforge.sources.materialize import output_root, result_key
 from binforge.sources.tables import Tables
 
@@ -70,5 +71,5 @@ def append_failures(spark: SparkSession, data_dir: str, ledger_dir: str | None =
         t.build_logs(["run_id", "job"]),
         t.version_index(["name", "vers"]),
     )
-    path = ledger_dir or os.path.join(output_root(spark), "failure_ledger", result_key(os.path.abspath(data_dir)))
+    path = ledger_dir or os.path.join(output_root(spark), "failure_ledger", result_key(qualified(spark, data_dir)))
     return append_ledger_rows(spark, rows, path)

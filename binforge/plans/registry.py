@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from binforge.operators import registry as ops
-from binforge.sources import tables as table_source
-from binforge.sources.materialize import code_digest, materialize, output_root, result_key
+from binforge.sources.fs import qualified
+from binforge.sources.materialize import materialize, output_root, result_key
 from binforge.sources.tables import Tables
 
+#: Raised by hand when the rule for popular packages changes, so that older results are not reused.
+RESULT_VERSION = 1
+
 
 def _dump(spark: SparkSession, data_dir: str):
     t = Tables(spark, data_dir)
@@ -31,12 +34,12 @@ def popular_packages(
     """Packages whose default version ships binaries, is live, and has more downloads than the threshold.
 
     The result is saved under the output folder keyed by the input folder, the
-    threshold and the code that computes it, and reused when the job runs again with the
+    threshold and ``RESULT_VERSION``, and reused when the job runs again with the
     same parameters.
     """
     crates, versions, defaults, downloads = _dump(spark, data_dir)
     path = os.path.join(
-        output_root(spark, out_dir), "popular_packages", result_key(os.path.abspath(data_dir), minimum_downloads, code_digest(ops, table_source))
+        output_root(spark, out_dir), "popular_packages", result_key(qualified(spark, data_dir), minimum_downloads, RESULT_VERSION)
     )
     return materialize(
         spark, path, lambda: ops.popular_packages(crates, versions, defaults, downloads, minimum_downloads)

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binforge.functions.targets import targets_frame
+from binforge.functions.targets import target_of_suffix, targets_frame
 from binforge.operators import releases as ops
 from binforge.operators import telemetry as tele
 from binforge.operators import versions as vops
@@ -56,24 +56,34 @@ def binary_coverage_by_target(spark: SparkSession, data_dir: str, minimum_downlo
     return out.withColumn("coverage", F.when(F.col("packages") > 0, F.col("built") / F.col("packages")).cast("double"))
 
 
-def stale_binaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(crate, target) pairs whose newest built version is older than the latest stable one."""
+def _newest_built(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (crate, target) with a current-tag archive: the newest such version beside the latest one.
+
+    It starts from the archives that exist: the target ends an archive's name, and the tag
+    before it names package and version, so each archive meets the index once.
+    """
+    parts = ["major", "minor", "patch"]
     stable = stable_frame(spark, data_dir)
-    latest = vops.latest_versions(stable).select(F.col("name").alias("crate"), F.col("vers").alias("latest_vers"))
-    pairs = ops.for_each_target(stable.withColumnRenamed("name", "crate"))
-    built = ops.with_archive_flags(pairs, _assets(spark, data_dir)).filter(F.col("current_built"))
-    order = F.struct("major", "minor", "patch", (-F.col("seq")).alias("neg_seq"))
-    newest = built.groupBy("crate", "target").agg(
-        F.max_by(F.struct("vers", "major", "minor", "patch"), order).alias("b")
+    target = target_of_suffix(F.regexp_replace("asset", r"\.tar\.gz$", ""))
+    archives = _asset_pairs(spark, data_dir).select("tag", "asset", target.alias("target")).filter(
+        F.col("asset") == F.concat(F.col("tag"), F.lit("-"), F.col("target"), F.lit(".tar.gz"))
     )
-    latest_parts = vops.latest_versions(stable, ["major", "minor", "patch"]).select(
-        F.col("name").alias("crate"), F.struct("major", "minor", "patch").alias("l")
+    versions = stable.select(F.concat_ws("-", "name", "vers").alias("tag"), F.col("name").alias("crate"), "vers", *parts, "seq")
+    order = F.struct(*parts, -F.col("seq"))
+    newest = archives.join(versions, "tag").groupBy("crate", "target").agg(
+        F.max_by(F.struct("vers", F.struct(*parts).alias("parts")), order).alias("built")
     )
-    joined = newest.join(latest, "crate").join(latest_parts, "crate")
-    older = F.struct(F.col("b.major"), F.col("b.minor"), F.col("b.patch")) < F.struct(
-        F.col("l.major"), F.col("l.minor"), F.col("l.patch")
+    latest = vops.latest_versions(stable, parts).select(
+        F.col("name").alias("crate"), F.struct("vers", F.struct(*parts).alias("parts")).alias("latest")
+    )
+    return newest.join(latest, "crate").withColumn("stale", F.col("built.parts") < F.col("latest.parts"))
+
+
+def stale_binaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(crate, target) pairs whose newest built version is older than the latest stable one."""
+    return _newest_built(spark, data_dir).filter("stale").select(
+        "crate", "target", F.col("built.vers").alias("built_vers"), F.col("latest.vers").alias("latest_vers")
     )
-    return joined.filter(older).select("crate", "target", F.col("b.vers").alias("built_vers"), "latest_vers")
 
 
 def yanked_binaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,15 +168,7 @@ def stale_binaries_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     Built from the same per-(package, target) newest-built versions as ``stale_binaries``,
     reduced to one row per target; every target appears, with zeros when nothing is built.
     """
-    stable = stable_frame(spark, data_dir)
-    pairs = ops.for_each_target(stable.withColumnRenamed("name", "crate"))
-    built = ops.with_archive_flags(pairs, _assets(spark, data_dir)).filter(F.col("current_built"))
-    order = F.struct("major", "minor", "patch", (-F.col("seq")).alias("neg_seq"))
-    newest = built.groupBy("crate", "target").agg(F.max_by(F.struct("major", "minor", "patch"), order).alias("b"))
-    latest_parts = vops.latest_versions(stable, ["major", "minor", "patch"]).select(
-        F.col("name").alias("crate"), F.struct("major", "minor", "patch").alias("l")
-    )
-    flagged = newest.join(latest_parts, "crate").withColumn("stale", F.col("b") < F.col("l"))
+    flagged = _newest_built(spark, data_dir)
     per_target = flagged.groupBy("target").agg(
         F.count(F.lit(1)).alias("built_packages"), F.count_if(F.col("stale")).alias("stale_packages")
     )

@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.windowGroupLimitThreshold": "1001",
+    # Aggregates without a watermark keep every key; RocksDB holds them on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
@@ -102,6 +104,8 @@ def ship_library(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
+    if not os.path.isdir(package_dir):
+        return  # imported from a zip, which Spark has sent to the executors already
     digest = hashlib.sha256()
     files = []
     for folder, _, names in sorted(os.walk(package_dir)):

@@ -10,6 +10,18 @@ def _filesystem(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of ``path``, the same from every working folder."""
+    hadoop_path, fs = _filesystem(spark, path)
+    return fs.makeQualified(hadoop_path).toString()
+
+
+def modified(spark: SparkSession, path: str) -> int | None:
+    """When ``path`` last changed, in milliseconds, or None if it does not exist."""
+    hadoop_path, fs = _filesystem(spark, path)
+    return fs.getFileStatus(hadoop_path).getModificationTime() if fs.exists(hadoop_path) else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     hadoop_path, fs = _filesystem(spark, path)
     return bool(fs.exists(hadoop_path))

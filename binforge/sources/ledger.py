@@ -8,11 +8,11 @@ append mode, so earlier files are never rewritten.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from binforge.sources.fs import exists
+
 
 def scan_failure_ledger(spark: SparkSession, root: str) -> DataFrame:
     """(target, day, line) from ``{root}/{target}/{yy-mm-dd}`` text files, one row per line.
@@ -33,16 +33,19 @@ def scan_failure_ledger(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+LEDGER_SCHEMA = "run_id bigint, job string, line string, target string, day string"
+
+
 def append_ledger_rows(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Append (target, day, line) rows under ``path`` and return exactly the rows appended.
+    """Add failed builds to the ledger at ``path`` and return the stored lines of ``rows``.
 
-    Each call writes a batch tagged with its own id into the partition folders of its
-    target and day. The appended rows are read back by that id, so the result holds what
-    this call wrote even when other batches share the folder.
+    ``rows`` has ``run_id, job, target, day, line``. A build is known by its run, job and
+    package, so recording it again adds nothing.
     """
-    batch = uuid.uuid4().hex
-    rows.select("target", "day", "line").withColumn("batch", F.lit(batch)).write.mode("append").partitionBy(
-        "target", "day"
-    ).parquet(path)
-    written = spark.read.parquet(path)
-    return written.filter(F.col("batch") == batch).select("target", "day", "line")
+    build = ["run_id", "job", "line"]
+    new = rows
+    if exists(spark, path):
+        new = rows.join(spark.read.schema(LEDGER_SCHEMA).parquet(path), build, "left_anti")
+    new.select(*build, "target", "day").write.mode("append").partitionBy("target", "day").parquet(path)
+    stored = spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    return stored.join(rows.select(*build), build, "left_semi").select("target", "day", "line")

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from binforge.session import shared_dir
+from binforge.sources.fs import exists
 
 
 def result_key(*parts: object) -> str:
@@ -17,34 +18,17 @@ def result_key(*parts: object) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
-def code_digest(*modules) -> str:
-    """A digest of the source of ``modules``, so saved results change when the code does."""
-    digest = hashlib.sha256()
-    for module in modules:
-        with open(module.__file__, "rb") as handle:
-            digest.update(handle.read())
-    return digest.hexdigest()[:16]
-
-
 def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
     """Where jobs keep their outputs: ``out_dir`` or the library folder under the shared dir."""
     return out_dir if out_dir else os.path.join(shared_dir(spark), "binforge")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Read the table saved at ``path``, or build it, save it there and read it back.
 
-    A finished Parquet write is all-or-nothing (the committer publishes files only on
-    success), so a half-written result from a lost job is never mistaken for a saved one.
+    A result counts as saved once the job committer has left its ``_SUCCESS`` marker, which
+    it writes after all files; what a lost job left behind is written anew.
     """
-    if not _exists(spark, path):
+    if not exists(spark, os.path.join(path, "_SUCCESS")):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -11,6 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from binforge.sources.fs import modified
 
 # Columns each job may rely on, per table, with their types.
 TABLE_COLUMNS: dict[str, dict[str, str]] = {
@@ -86,6 +89,10 @@ TABLE_COLUMNS: dict[str, dict[str, str]] = {
         "legacy_error": "string",
         "source_build_ok": "boolean",
     },
+    "registry_documents": {"package": "string", "body": "string"},
+    "install_manifests": {"package": "string", "version": "string", "target": "string", "manifest": "string"},
+    "listing_pages": {"category": "string", "page_no": "bigint", "html": "string"},
+    "curated_list": {"line_no": "bigint", "line": "string"},
 }
 
 
@@ -103,31 +110,20 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-# Validated base reads, per application and path. A job reads the same table many times
-# (every operator that needs it); listing its files and reading a footer each time costs
-# the driver far more than planning does. Like a catalog's relation cache, this assumes
-# a table does not change under a running application; ``refresh_tables`` drops it.
-_BASE_READS: dict[tuple[str, str], DataFrame] = {}
-
-
-def refresh_tables() -> None:
-    """Forget cached table reads so the next read lists the files again."""
-    _BASE_READS.clear()
+# Schemas per application, path and time of the last change. A job reads the same table in
+# many operators; opening a footer each time costs the driver more than planning does. The
+# files themselves are listed anew on every read.
+_SCHEMAS: dict[tuple[str, str, int], StructType] = {}
 
 
 def _base_read(spark: SparkSession, path: str, name: str) -> DataFrame:
-    key = (spark.sparkContext.applicationId, path)
-    cached = _BASE_READS.get(key)
-    if cached is not None and cached.sparkSession is spark:
-        return cached
-    try:
-        df = spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            raise MissingInputError(f"table {name!r} not found at {path}") from exc
-        raise
-    _BASE_READS[key] = df
-    return df
+    changed = modified(spark, path)
+    if changed is None:
+        raise MissingInputError(f"table {name!r} not found at {path}")
+    key = (spark.sparkContext.applicationId, path, changed)
+    if key not in _SCHEMAS:
+        _SCHEMAS[key] = spark.read.parquet(path).schema
+    return spark.read.schema(_SCHEMAS[key]).parquet(path)
 
 
 def read_table(

@@ -10,7 +10,6 @@ adding to them.
 from __future__ import annotations
 
 import os
-import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +18,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from binforge.functions.dates import utc_day
 from binforge.operators import ingest as ingest_ops
-from binforge.sources.fs import committed_partitions, is_dir
-from binforge.sources.materialize import code_digest, output_root, result_key
+from binforge.sources.fs import committed_partitions, is_dir, qualified
+from binforge.sources.materialize import output_root, result_key
 from binforge.sources.tables import TABLE_COLUMNS, table_path
 
 REQUEST_KEYS = ["crate", "target", "version", "status"]
 STATUS_KEYS = ["target", "status"]
 EPOCH_COLUMN = "epoch"
+#: Raised by hand when a query changes so that it cannot continue from its saved state.
+STATE_VERSION = 1
+#: Files taken into one batch, so that a first run does not swallow the whole history at once.
+FILES_PER_BATCH = 1000
 
 
 def _schema(name: str) -> str:
     return ", ".join(f"`{c}` {t}" for c, t in TABLE_COLUMNS[name].items())
 
 
-def read_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files of table ``name`` arriving under ``source``.
 
     ``source`` is a folder of Parquet files or a single file; the schema is fixed, so no
     file is sampled to infer it.
     """
-    reader = spark.readStream.schema(_schema(name))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(_schema(name)).option("maxFilesPerTrigger", str(max_files_per_trigger))
     if source.endswith(".parquet") and not is_dir(spark, source):
         folder, file_name = os.path.split(source)
         return reader.option("pathGlobFilter", file_name).parquet(folder)
@@ -72,21 +73,29 @@ def _epochs(spark: SparkSession, path: str, before: int | None = None) -> list[i
     return [e for e in epochs if before is None or e < before]
 
 
-def current_state(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame | None:
-    """The upserted table as of the newest committed epoch (or the newest before ``before``).
+def _read_epochs(spark: SparkSession, folder: str, epochs: list[int]) -> DataFrame:
+    paths = [os.path.join(folder, f"{EPOCH_COLUMN}={epoch}") for epoch in epochs]
+    return spark.read.option("basePath", folder).parquet(*paths)
+
+
+def current_state(spark: SparkSession, path: str, keys: list[str], upto: int | None = None) -> DataFrame | None:
+    """The upserted table as of the newest committed epoch.
+
+    With ``upto`` it is the state after that epoch, built from an earlier snapshot: one of
+    the same epoch may be left from a run that stopped, and is about to be replaced.
 
     The newest snapshot holds every key; deltas written after it hold only the keys their
     batches changed, so each key's row from the latest epoch wins.
     """
     snapshot_dir, delta_dir = os.path.join(path, "snapshot"), os.path.join(path, "delta")
-    snapshots = _epochs(spark, snapshot_dir, before)
+    snapshots = _epochs(spark, snapshot_dir, upto)
     base_epoch = snapshots[-1] if snapshots else None
-    deltas = [e for e in _epochs(spark, delta_dir, before) if base_epoch is None or e > base_epoch]
+    deltas = [e for e in _epochs(spark, delta_dir, None if upto is None else upto + 1) if base_epoch is None or e > base_epoch]
     parts = []
     if base_epoch is not None:
-        parts.append(spark.read.parquet(snapshot_dir).filter(F.col(EPOCH_COLUMN) == F.lit(base_epoch)))
+        parts.append(_read_epochs(spark, snapshot_dir, [base_epoch]))
     if deltas:
-        parts.append(spark.read.parquet(delta_dir).filter(F.col(EPOCH_COLUMN).isin(deltas)))
+        parts.append(_read_epochs(spark, delta_dir, deltas))
     if not parts:
         return None
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -119,7 +128,7 @@ def upsert_into(path: str, keys: list[str], snapshot_every: int = 20) -> Callabl
         )
         snapshots = _epochs(spark, os.path.join(path, "snapshot"), epoch)
         if not snapshots or epoch - snapshots[-1] >= snapshot_every:
-            state = current_state(spark, path, keys, before=epoch + 1)
+            state = current_state(spark, path, keys, upto=epoch)
             state.write.mode("overwrite").parquet(
                 os.path.join(path, "snapshot", f"{EPOCH_COLUMN}={epoch}")
             )
@@ -165,10 +174,7 @@ def daily_requests_bounded(events: DataFrame, lateness: str = "1 day") -> DataFr
 
 
 def _paths(spark: SparkSession, name: str, data_dir: str, out_dir: str | None) -> tuple[str, str]:
-    # A checkpoint belongs to one version of the query: a changed query starts afresh
-    # rather than resuming state it cannot read.
-    version = code_digest(sys.modules[__name__], ingest_ops)
-    base = os.path.join(output_root(spark, out_dir), "streams", name, result_key(os.path.abspath(data_dir), version))
+    base = os.path.join(output_root(spark, out_dir), "streams", name, result_key(qualified(spark, data_dir), STATE_VERSION))
     return os.path.join(base, "table"), os.path.join(base, "checkpoint")
 
 

@@ -124,8 +124,9 @@ def test_workflow_runs_and_release_assets_round_trip(spark, sf0001):
 
 def test_ledger_append_never_rewrites_and_scan_reads_text_files(spark):
     root = tempfile.mkdtemp(prefix="binforge-ledger-")
-    first = spark.createDataFrame([("t1", "26-11-01", "a"), ("t1", "26-11-01", "a")], "target string, day string, line string")
-    second = spark.createDataFrame([("t1", "26-11-01", "b"), ("t2", "26-11-02", "c")], "target string, day string, line string")
+    schema = "run_id bigint, job string, target string, day string, line string"
+    first = spark.createDataFrame([(1, "j", "t1", "26-11-01", "a"), (2, "j", "t1", "26-11-01", "a")], schema)
+    second = spark.createDataFrame([(3, "j", "t1", "26-11-01", "b"), (3, "k", "t2", "26-11-02", "c")], schema)
     assert len(append_ledger_rows(spark, first, root).collect()) == 2
     assert len(append_ledger_rows(spark, second, root).collect()) == 2
     assert spark.read.parquet(root).count() == 4
@@ -214,6 +215,8 @@ def test_ingested_events_are_partitioned_by_utc_day(spark, sf0001, out_dir):
     assert events.count() == read_table(spark, sf0001, "install_reports").count()
     root = os.path.join(out_dir, "install_events")
     table = os.path.join(root, os.listdir(root)[0])
+    (batch,) = [d for d in os.listdir(table) if d.startswith("batch=")]
+    table = os.path.join(table, batch)
     days = sorted(d for d in os.listdir(table) if d.startswith("day="))
     assert days and all(len(d) == len("day=2026-11-01") for d in days)
 

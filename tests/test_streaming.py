@@ -103,7 +103,7 @@ def test_upserts_merge_deltas_and_snapshots_and_replays_are_idempotent(spark):
     apply(spark.createDataFrame(batches[3], schema), 3)
     got = {tuple(r) for r in jobs.latest_version(spark, work, keys).collect()}
     assert got == {("a", None, 2), ("b", "x", 5), ("c", "y", 3), (None, None, 7)}
-    as_of_1 = {tuple(r) for r in jobs.current_state(spark, work, keys, before=2).collect()}
+    as_of_1 = {tuple(r) for r in jobs.current_state(spark, work, keys, upto=1).collect()}
     assert as_of_1 == {("a", None, 2), ("b", "x", 1)}
 
 
