@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from binforge.plans import backlog, ci, ingest, installs, ledger, listings, registry, releases, telemetry, versions
+from binforge.plans import archives, audits, backlog, ci, ingest, installs, ledger, listings, registry, releases, telemetry, versions
 from binforge.streaming import jobs as streams
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -45,6 +45,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "unbuilt_candidates": releases.unbuilt_candidates,
     "unserved_demand": releases.unserved_demand,
     "stale_binaries_by_target": releases.stale_binaries_by_target,
+    "request_fulfilment": archives.request_fulfilment,
+    "archive_usage": archives.archive_usage,
+    "latest_version_mismatch": audits.latest_version_mismatch,
+    "installed_binary_audit": audits.installed_binary_audit,
+    "curated_list_review": audits.curated_list_review,
     "recent_failure_days": ledger.recent_failure_days,
     "excluded_packages": ledger.excluded_packages,
     "ledger_failure_trend": ledger.ledger_failure_trend,
@@ -55,6 +60,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "queue_sizes": backlog.queue_sizes,
     "next_builds": backlog.next_builds,
     "recheck_package": backlog.recheck_package,
+    "build_backlog": backlog.build_backlog,
     "failing_runs": ci.failing_runs,
     "normalize_logs": ci.normalize_logs,
     "run_diagnostics": ci.run_diagnostics,

@@ -72,3 +72,14 @@ def parse_array_literal(text: Column) -> Column:
             F.regexp_replace(F.regexp_extract(tok, r'^"(.*)"$', 1), r"\\(.)", "$1"),
         ).otherwise(tok),
     )
+
+
+def parse_document(text: Column) -> Column:
+    """``text`` as a variant when all of it is one JSON value, else NULL.
+
+    The JSON parser stops after the first value, whatever follows. Inside a list that
+    ends with a mark, anything after the value hides or moves the mark.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end of document"]')))
+    whole = F.try_variant_get(listed, "$[1]", "string") == "end of document"
+    return F.when(whole, F.try_variant_get(listed, "$[0]", "variant"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from binforge.functions.text import parse_document
 from binforge.operators.releases import archive_name, current_tag, legacy_tag
 
 NOT_FOUND_MARKER = "The requested URL returned error: 404"
@@ -165,7 +166,7 @@ def declared_latest(metadata: DataFrame) -> DataFrame:
     that does not parse, lacks the key or holds another type gives an error row instead.
     Parsing happens in the JVM as a variant, one row at a time, with no Python.
     """
-    doc = F.try_parse_json(F.col("body"))
+    doc = parse_document(F.col("body"))
     value = F.try_variant_get(doc, "$.crate.max_stable_version", "variant")
     kind = F.schema_of_variant(value)
     error = (

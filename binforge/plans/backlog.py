@@ -9,12 +9,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binforge.functions.targets import TARGETS
+from binforge.functions.targets import TARGETS, build_os
 from binforge.operators import backlog as ops
+from binforge.operators import ledger as lops
 from binforge.operators import releases as rops
 from binforge.operators import telemetry as tele
 from binforge.operators import versions as vops
-from binforge.plans.ledger import excluded_frame
+from binforge.plans.ingest import ingest_install_reports
+from binforge.plans.ledger import append_failures, excluded_frame
 from binforge.plans.registry import popular_packages_frame
 from binforge.plans.versions import stable_frame
 from binforge.sources.fs import qualified
@@ -61,6 +63,12 @@ def _seed(given: int | None) -> int:
     return secrets.randbelow(2**31) if given is None else given
 
 
+def _targets(given: list[str] | None) -> list[str]:
+    if unknown := set(given or ()) - set(TARGETS):
+        raise ValueError(f"unknown build targets: {sorted(unknown)}")
+    return list(TARGETS) if given is None else given
+
+
 def queue_sizes(
     spark: SparkSession, data_dir: str, as_of: datetime = tele.DEFAULT_AS_OF, period: timedelta = tele.DEFAULT_PERIOD
 ) -> DataFrame:
@@ -98,9 +106,7 @@ def next_builds(
     a given ``seed`` repeats a choice. ``targets`` limits the plan to some build targets.
     """
     seed = _seed(seed)
-    wanted = list(TARGETS) if targets is None else targets
-    if unknown := set(wanted) - set(TARGETS):
-        raise ValueError(f"unknown build targets: {sorted(unknown)}")
+    wanted = _targets(targets)
     # The window keeps only the needed rows per task as long as Spark's limit covers them.
     spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(max(max_pos + 1, 1001)))
     chosen_budget = budget if budget is not None else ops.DEFAULT_BUDGET_PER_TARGET * len(wanted)
@@ -150,3 +156,41 @@ def recheck_package(
     assets = rops.asset_pairs(Tables(spark, data_dir).release_assets(["tag", "assets"]))
     missing = rops.unbuilt(per_target, assets)
     return ops.build_orders(missing.withColumnRenamed("vers", "version"), branch)
+
+
+def build_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = tele.DEFAULT_AS_OF,
+    period: timedelta = tele.DEFAULT_PERIOD,
+    days: int = lops.DEFAULT_DAYS,
+    max_failures: int = lops.DEFAULT_MAX_FAILURES,
+    minimum_downloads: int = 200_000,
+    targets: list[str] | None = None,
+    out_dir: str | None = None,
+    ledger_dir: str | None = None,
+) -> DataFrame:
+    """Every binary that the farm still owes, from raw install reports and failed CI builds.
+
+    The reports are ingested and the failed builds appended to the ledger first, each stored
+    once however often the job runs. Demand and exclusions then come from what is stored.
+    Unlike ``next_builds`` this is the whole list, with no budget and no chance in it:
+    one row per target and resolved version, and the queues that ask for it.
+    """
+    t = Tables(spark, data_dir)
+    events = tele.events_in_period(ingest_install_reports(spark, data_dir, out_dir), as_of, period)
+    ledger = t.failure_ledger(["target", "day", "line"]).unionByName(append_failures(spark, data_dir, ledger_dir))
+    excluded = lops.excluded_packages(lops.ledger_lines(ledger), days, max_failures)
+    popular = popular_packages_frame(spark, data_dir, minimum_downloads)
+    queues = ops.candidate_queues(ops.request_demand(events), popular).filter(F.col("target").isin(_targets(targets)))
+    candidates = ops.without_excluded(queues, excluded)
+
+    settings = ["features", "no_default_features"]
+    features, no_default = vops.feature_columns(F.col("name"), F.col("features"))
+    stable = stable_frame(spark, data_dir, ["features"]).withColumns(dict(zip(settings, (features, no_default))))
+    resolved = vops.resolve_versions(candidates, stable, vops.latest_versions(stable, settings), settings)
+    owed = rops.unbuilt(resolved, rops.asset_pairs(t.release_assets(["tag", "assets"])))
+    flags = [F.bool_or(F.col("queue") == queue).alias(queue) for queue in ops.QUEUES]
+    return owed.groupBy("target", "crate", F.col("vers").alias("version"), *settings).agg(*flags).select(
+        "target", "crate", "version", *ops.QUEUES, *settings, build_os(F.col("target")).alias("build_os")
+    )

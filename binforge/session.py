@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "1001",
     # Aggregates without a watermark keep every key; RocksDB holds them on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # JSON may repeat a key; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
