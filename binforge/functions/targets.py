@@ -5,29 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The ten target triples the farm builds for, in the farm's own order, and the CI runner
-# image for each: Apple targets build on macOS, MSVC targets on Windows, the rest on Linux.
-TARGET_BUILD_OS: dict[str, str] = {
-    "x86_64-apple-darwin": "macos-latest",
-    "aarch64-apple-darwin": "macos-latest",
-    "x86_64-unknown-linux-gnu": "ubuntu-latest",
-    "x86_64-unknown-linux-musl": "ubuntu-latest",
-    "x86_64-pc-windows-msvc": "windows-latest",
-    "aarch64-pc-windows-msvc": "windows-latest",
-    "aarch64-unknown-linux-gnu": "ubuntu-latest",
-    "aarch64-unknown-linux-musl": "ubuntu-latest",
-    "armv7-unknown-linux-musleabihf": "ubuntu-latest",
-    "armv7-unknown-linux-gnueabihf": "ubuntu-latest",
-}
-
-TARGETS: list[str] = list(TARGET_BUILD_OS)
-
-
-def targets_frame(spark: SparkSession, targets: list[str] | None = None) -> DataFrame:
-    """A small dimension of (tid, target, build_os); ten rows, safe to broadcast."""
-    chosen = targets if targets is not None else TARGETS
-    rows = [(i, t, TARGET_BUILD_OS.get(t)) for i, t in enumerate(chosen)]
-    return spark.createDataFrame(rows, "tid int, target string, build_os string")
+# The ten target triples the farm builds for, in the farm's own order.
+TARGETS: list[str] = [
+    "x86_64-apple-darwin",
+    "aarch64-apple-darwin",
+    "x86_64-unknown-linux-gnu",
+    "x86_64-unknown-linux-musl",
+    "x86_64-pc-windows-msvc",
+    "aarch64-pc-windows-msvc",
+    "aarch64-unknown-linux-gnu",
+    "aarch64-unknown-linux-musl",
+    "armv7-unknown-linux-musleabihf",
+    "armv7-unknown-linux-gnueabihf",
+]
+
+
+def targets_frame(spark: SparkSession) -> DataFrame:
+    """The targets as a table: ten rows, safe to broadcast."""
+    return spark.createDataFrame([(target,) for target in TARGETS], "target string")
 
 
 def build_os(target: Column) -> Column:

@@ -48,7 +48,7 @@ def binary_coverage_by_target(spark: SparkSession, data_dir: str, minimum_downlo
         F.count_if(F.col("current_built")).alias("built"),
         F.count_if(~F.col("current_built") & F.col("legacy_built")).alias("legacy_only"),
     )
-    joined = F.broadcast(targets_frame(spark).select("target")).join(per_target, "target", "left")
+    joined = F.broadcast(targets_frame(spark)).join(per_target, "target", "left")
     out = joined.select(
         "target",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("packages", "built", "legacy_only")],
@@ -172,7 +172,7 @@ def stale_binaries_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     per_target = flagged.groupBy("target").agg(
         F.count(F.lit(1)).alias("built_packages"), F.count_if(F.col("stale")).alias("stale_packages")
     )
-    joined = F.broadcast(targets_frame(spark).select("target")).join(per_target, "target", "left")
+    joined = F.broadcast(targets_frame(spark)).join(per_target, "target", "left")
     out = joined.select(
         "target",
         F.coalesce("built_packages", F.lit(0)).cast("bigint").alias("built_packages"),
