@@ -4,6 +4,10 @@ A page is cut into blocks at its block-level tags. The first pass classifies blo
 are clear by themselves, from their length, their share of link text and their share of
 common words. In the second pass an unclear block takes the class of the nearest decided
 blocks around it in the same part of the page.
+
+Elements around the main text, such as menus, are left out whole. A name such as "sidebar"
+or "social" proves less, as wrappers of whole pages carry it too: in such parts only long
+blocks are clear. No element that holds an article is left out.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,8 +40,9 @@ COMMON_WORDS = frozenset(
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset("head script style noscript template svg math iframe object canvas textarea select button".split())
 #: Elements around the main text, and those that hold it.
-APART = frozenset("nav footer aside form dialog menu".split())
+APART = frozenset("nav footer aside dialog menu".split())
 MAIN = frozenset("article main".split())
+ROOTS = frozenset("html body".split())
 #: Elements that stay inside a line of text. All others begin a new block.
 INLINE = frozenset(
     """
@@ -45,7 +51,7 @@ INLINE = frozenset(
     """.split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Words in a class, id or role that mark a part as something other than the main text.
+#: Words in a class, id or role that suggest a part other than the main text.
 _APART_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*"
     r"|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
@@ -59,30 +65,71 @@ MOST_LINKS = 0.5
 MANY_COMMON, SOME_COMMON = 0.3, 0.1
 
 
+class Place(NamedTuple):
+    """The part of the page a block is in. ``doubtful`` parts are named like one beside the main text."""
+
+    number: int = 0
+    in_main: bool = False
+    apart: bool = False
+    doubtful: bool = False
+
+
+@dataclass
+class Element:
+    """An element that may set its content apart; ``kind`` is main, apart, doubtful or empty."""
+
+    name: str = ""
+    kind: str = ""
+    around: Element | None = None
+    in_main: bool = False
+    holds_main: bool = False
+    chars: int = 0
+    place: Place = Place()
+
+
 @dataclass
 class Block:
-    """Text between two block-level tags; ``part`` numbers the article around it, 0 for none, -1 for what is set apart."""
+    """Text between two block-level tags."""
 
-    apart: bool
-    part: int
-    in_main: bool
+    element: Element
     texts: list[str] = field(default_factory=list)
     link_chars: int = 0
 
+    @property
+    def place(self) -> Place:
+        return self.element.place
+
     def text(self) -> str:
         return " ".join("".join(self.texts).split())
 
 
-def page_blocks(html: str) -> list[Block]:
-    """The blocks with text, in page order. Broken markup never loses text outside hidden elements."""
-    blocks, open_parts, parts, links, at = [], [], 0, 0, 0
+def _set_places(elements: list[Element], blocks: list[Block]) -> None:
+    """Decide for each element, outer ones first, what it is a part of."""
+    page = elements[0]
+    if not page.holds_main:
+        for block in blocks:
+            block.element.chars += len(block.text()) - block.link_chars
+        for element in reversed(elements[1:]):
+            element.around.chars += 0 if element.kind == "apart" else element.chars
+    for number, element in enumerate(elements[1:], 1):
+        outer = element.around.place
+        # On a page without an article, the part with most of the text is no side part.
+        wraps = element.holds_main or 2 * element.chars > page.chars
+        if element.kind == "main":
+            element.place = Place(number, in_main=True)
+        elif outer.apart or element.kind == "apart" and not element.holds_main:
+            element.place = Place(-1, apart=True)
+        elif element.kind == "doubtful" and not wraps:
+            element.place = Place(number, outer.in_main, doubtful=True)
+        else:
+            element.place = outer
 
-    def begin() -> Block:
-        main = [number for kind, _, number in open_parts if kind == "main"]
-        apart = any(kind == "apart" for kind, _, _ in open_parts)
-        return Block(apart, -1 if apart else main[-1] if main else 0, bool(main))
 
-    block = begin()
+def page_blocks(html: str) -> list[Block]:
+    """The blocks with text, in page order. Broken markup never loses text outside hidden elements."""
+    page = Element()
+    elements, opened, blocks, links, at = [page], [page], [], 0, 0
+    block = Block(page)
 
     def add(text: str) -> None:
         if text:
@@ -105,35 +152,50 @@ def page_blocks(html: str) -> list[Block]:
             links = 0
             blocks.append(block)
             if closing:
-                for place in range(len(open_parts) - 1, -1, -1):
-                    if open_parts[place][1] == name:
-                        del open_parts[place:]
+                for depth in range(len(opened) - 1, 0, -1):
+                    if opened[depth].name == name:
+                        del opened[depth:]
                         break
             elif name not in VOID and not found[3].endswith("/"):
-                in_main = any(kind == "main" for kind, _, _ in open_parts)
+                around = opened[-1]
                 names = " ".join(filter(None, (value for match in _NAMES.findall(found[3]) for value in match)))
-                if name in APART or (name == "header" and not in_main) or _APART_NAME.search(names):
-                    open_parts.append(("apart", name, 0))
-                elif name in MAIN:
-                    parts += 1
-                    open_parts.append(("main", name, parts))
+                kind = None
+                if name in MAIN:
+                    kind, outer = "main", around
+                    while outer and not outer.holds_main:
+                        outer.holds_main, outer = True, outer.around
+                elif name in ROOTS:
+                    for outer in opened:
+                        outer.kind = "main" if outer.kind == "main" else ""
+                elif name in APART or (name == "header" and not around.in_main):
+                    kind = "apart"
+                elif name == "form" or _APART_NAME.search(names):
+                    kind = "doubtful"
                 elif name in ("div", "section", "header", "ul", "ol", "table"):
-                    open_parts.append(("", name, 0))  # so that its end is not taken for another's
-            block = begin()
+                    kind = ""  # so that its end is not taken for another's
+                if kind is not None:
+                    opened.append(Element(name, kind, around, around.in_main or kind == "main"))
+                    elements.append(opened[-1])
+            block = Block(opened[-1])
     add(html[at:])
-    return [b for b in [*blocks, block] if b.text()]
+    blocks = [b for b in [*blocks, block] if b.text()]
+    _set_places(elements, blocks)
+    return blocks
 
 
 def classify(block: Block) -> bool | None:
     """Whether the block is main text; None if it is unclear by itself."""
     text = block.text()
-    if block.apart or block.link_chars > MOST_LINKS * len(text):
+    place = block.place
+    if place.apart or block.link_chars > MOST_LINKS * len(text):
         return False
     words = text.lower().split()
     common = sum(word.strip(".,;:!?\"'()") in COMMON_WORDS for word in words) / len(words)
-    if len(text) >= LONG and common >= SOME_COMMON or len(text) >= SHORT and common >= MANY_COMMON:
+    if len(text) >= LONG and common >= SOME_COMMON:
+        return True
+    if len(text) >= SHORT and common >= MANY_COMMON and not place.doubtful:
         return True
-    if len(text) >= LONG and not block.in_main:
+    if len(text) >= LONG and not place.in_main:
         return False
     return None
 
@@ -147,7 +209,8 @@ def main_text(html: str) -> str:
     for block, good, *near in zip(blocks, labels, before, after, strict=True):
         if good is None:
             # One good neighbour is enough; the edges of an article count as good ones.
-            good = any(block.in_main if label is None else label for label in near)
+            edge = block.place.in_main and not block.place.doubtful
+            good = any(edge if label is None else label for label in near)
         if good:
             kept.append(block.text())
     return "\n".join(kept)
@@ -158,9 +221,9 @@ def _nearest_labels(blocks: list[Block], labels: list[bool | None]) -> list[bool
     last: dict[int, bool] = {}
     found = []
     for block, label in zip(blocks, labels, strict=True):
-        found.append(last.get(block.part))
+        found.append(last.get(block.place.number))
         if label is not None:
-            last[block.part] = label
+            last[block.place.number] = label
     return found
 
 

@@ -70,6 +70,30 @@ def test_page_without_an_article_element():
     assert "Next" not in main_text(page) and "One" not in main_text(page)
 
 
+LONG_TEXT = "It was the best of times, and it was the worst of times, as they said to him in the town that he came from. " * 3
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html class='no-sidebar'><body class='has-sidebar'><p>{}</p><p>Yes.</p></body></html>",
+        "<article class='category-social-media'><p>{}</p><p>Yes.</p></article>",
+        "<div class='with-comments'><aside><main><p>{}</p><p>Yes.</p></main></aside></div>",
+        "<form id=page><div><p>{}</p><p>Yes.</p></div></form>",
+        "<div class=ad><html><body><p>{}</p><p>Yes.</p></body></html>",
+        "<article><h1></h1></article><div class='notice share'><p>{}</p><p>Yes.</p></div>",
+    ],
+)
+def test_wrappers_named_like_side_parts_keep_their_text(page):
+    assert main_text(page.format(LONG_TEXT)).split("\n") == [LONG_TEXT.strip(), "Yes."]
+
+
+def test_short_paragraphs_in_a_wrapper_named_like_a_side_part():
+    lines = ["It was the best of times, and it was the worst of times, as they said to him."] * 4
+    page = "<div class='has-sidebar'>" + "".join(f"<p>{line}</p>" for line in lines) + "</div><div class='share'>Share this with all of your friends</div>"
+    assert main_text(page).split("\n") == lines
+
+
 @pytest.mark.parametrize("html", ["", "   ", "<", "<p", "<article>", "</div></p>", "<!-- open", "<script>never closed", "&", "<a b='"])
 def test_broken_pages_have_no_text_or_their_own(html):
     assert isinstance(main_text(html), str)
