@@ -8,6 +8,9 @@ blocks around it in the same part of the page.
 Elements around the main text, such as menus, are left out whole. A name such as "sidebar"
 or "social" proves less, as wrappers of whole pages carry it too: in such parts only long
 blocks are clear. No element that holds an article is left out.
+
+Common words tell text from lists and code only in languages whose words are known. Where
+they are rare in most of a page's text, length and links decide alone.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from html import unescape
 from typing import NamedTuple
 
@@ -25,7 +29,8 @@ from pyspark.sql import functions as F
 from binforge.llm.storage import prepare_workers
 
 
-#: Frequent words of English, German, French and Spanish.
+#: Frequent words of English, German, French, Spanish, Italian, Portuguese, Dutch, Swedish, Danish and Norwegian, Polish,
+#: Czech, Romanian, Turkish, Indonesian, Vietnamese, Russian, Ukrainian, Greek, Arabic, Persian, Hebrew and Hindi.
 COMMON_WORDS = frozenset(
     """
     a an and are as at be but by for from had has have he her his i in is it its not of on or she that the their they this
@@ -35,6 +40,33 @@ COMMON_WORDS = frozenset(
     au aux ce ces dans de des du elle en est et il je la le les mais ne nous ou par pas plus pour que qui sa se son sont
     sur un une vous
     al como con del el ella en es esta este fue ha las lo los más no para pero por que se ser sin su sus una uno y
+    anche che chi ci come con da dal dalla degli dei della delle di gli ha hanno il in io lo ma nel nella non o per più quando
+    questa questo sono su sul sulla tra è
+    ao aos às com como da das do dos e ela ele em essa esse esta foi mais mas na nas no não nos o os ou para pela pelo por quando
+    que são se sem seu sua também um uma
+    aan bij dat de deze die dit door een en er het hij hun ik is maar met naar niet nog om ook op of te tot uit van voor waren wat
+    werd wij wordt ze zich zijn
+    att av de den det där efter eller en ett från för har hon han inte jag kan med men mot när och om på sig som till under var vi
+    är af at blev der efter eller et fra for hun ikke jeg kan med og også om på var ved være
+    a ale ale był była było być co czy dla do gdy go i ich jak jako jego jej jest już ją która które który lub ma może na nie niż o
+    od oraz po pod przez przy się są ta tak to tylko tym w we z za ze że
+    ale až byl byla bylo být co do i jak jako je jeho jejich jen jsem jsou k která které který na nebo není o od po pro při s se si
+    tak že u v ve z za
+    au ca care ce cu de din este fi fost în la mai nu o pe pentru prin sau se și sunt un unei
+    bir bu bunu çok da daha de değil diye en gibi her için ile ise kadar ki ne olan olarak oldu sonra ve veya
+    ada adalah akan atau bahwa dalam dan dapat dari dengan di ini itu juga karena ke oleh pada saya sebagai telah tidak untuk yang
+    các cho có của để đã được không là một này những trong và với
+    а без бы был была были было быть в вас во вот все всё вы где да для до его ее её если есть еще ещё же за и из или им их к как
+    ко когда которая которые который кто ли мне может мы на не него нет ни но о об он она они от по под при с со так также такой то
+    только ты у уже чем через что чтобы эта эти это этот я
+    або але був була були було від він вона вони де для до з за й його її із і їх коли має ми на не ні про та так також те то тому
+    у це цей ця що щоб як який яка які є
+    αλλά αν από αυτό για δεν είναι ενός η ή θα και κατά με μια μία να ο οι όπως που σε στα στη στην στις στο στον στους τα τη την της τις
+    το τον του τους των ως
+    أن أو إلى إن التي الذي بعد بين ثم حتى ذلك على عن عند غير في قبل قد كان كانت كل كما لا لم ما مع من هذا هذه هو هي و
+    آن از است اما این با بر برای بود تا خود در را شد شده که می نیز هم های و یا یک
+    את אם אני אבל או אל אשר גם הוא היא היה הם זה זו יש כי כל לא מה על עם רק של
+    इस उस एक और कर करने का कि की के को गया जो तक तो था थी थे ने नहीं पर भी में यह ये लिए वह से हैं है हो
     """.split()
 )
 #: Elements whose content is never text of the page.
@@ -60,9 +92,15 @@ _APART_NAME = re.compile(
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^'">]|"[^"]*"|'[^']*')*+)>""", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
+#: Signs that say as much as about three letters.
+_DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020000-\U0003ffff]")
+_AROUND_WORDS = ".,;:!?\"'()«»„“”‘’…،؛؟।"
+
 LONG, SHORT = 200, 70
 MOST_LINKS = 0.5
 MANY_COMMON, SOME_COMMON = 0.3, 0.1
+#: Share of a page's text with some common words from which on its language counts as known.
+KNOWN = 0.25
 
 
 class Place(NamedTuple):
@@ -99,16 +137,31 @@ class Block:
     def place(self) -> Place:
         return self.element.place
 
+    @cached_property
     def text(self) -> str:
         return " ".join("".join(self.texts).split())
 
+    @cached_property
+    def length(self) -> int:
+        return len(self.text) + (0 if self.text.isascii() else 2 * len(_DENSE.findall(self.text)))
+
+    @cached_property
+    def common(self) -> float:
+        """The share of common words."""
+        words = self.text.lower().split()
+        return sum(word.strip(_AROUND_WORDS) in COMMON_WORDS for word in words) / len(words)
+
+    @property
+    def left_out(self) -> bool:
+        return self.place.apart or self.link_chars > MOST_LINKS * len(self.text)
+
 
 def _set_places(elements: list[Element], blocks: list[Block]) -> None:
     """Decide for each element, outer ones first, what it is a part of."""
     page = elements[0]
     if not page.holds_main:
         for block in blocks:
-            block.element.chars += len(block.text()) - block.link_chars
+            block.element.chars += len(block.text) - block.link_chars
         for element in reversed(elements[1:]):
             element.around.chars += 0 if element.kind == "apart" else element.chars
     for number, element in enumerate(elements[1:], 1):
@@ -171,48 +224,51 @@ def page_blocks(html: str) -> list[Block]:
                     kind = "apart"
                 elif name == "form" or _APART_NAME.search(names):
                     kind = "doubtful"
-                elif name in ("div", "section", "header", "ul", "ol", "table"):
+                elif name in ("div", "section", "header", "ul", "ol", "table", "pre"):
                     kind = ""  # so that its end is not taken for another's
                 if kind is not None:
                     opened.append(Element(name, kind, around, around.in_main or kind == "main"))
                     elements.append(opened[-1])
             block = Block(opened[-1])
     add(html[at:])
-    blocks = [b for b in [*blocks, block] if b.text()]
+    blocks = [b for b in [*blocks, block] if b.text]
     _set_places(elements, blocks)
     return blocks
 
 
-def classify(block: Block) -> bool | None:
+def knows_language(blocks: list[Block]) -> bool:
+    """Whether common words can tell what is text on this page."""
+    texts = [block for block in blocks if not block.left_out and block.length >= SHORT]
+    return sum(b.length for b in texts if b.common >= SOME_COMMON) >= KNOWN * sum(b.length for b in texts)
+
+
+def classify(block: Block, by_words: bool = True) -> bool | None:
     """Whether the block is main text; None if it is unclear by itself."""
-    text = block.text()
-    place = block.place
-    if place.apart or block.link_chars > MOST_LINKS * len(text):
+    if block.left_out:
         return False
-    words = text.lower().split()
-    common = sum(word.strip(".,;:!?\"'()") in COMMON_WORDS for word in words) / len(words)
-    if len(text) >= LONG and common >= SOME_COMMON:
+    if block.length >= LONG and (block.common >= SOME_COMMON or not by_words):
         return True
-    if len(text) >= SHORT and common >= MANY_COMMON and not place.doubtful:
+    if block.length >= SHORT and (block.common >= MANY_COMMON or not by_words) and not block.place.doubtful:
         return True
-    if len(text) >= LONG and not place.in_main:
-        return False
     return None
 
 
 def main_text(html: str) -> str:
     """The main text of a page, one line per block; empty if there is none."""
     blocks = page_blocks(html)
-    labels = [classify(block) for block in blocks]
+    by_words = knows_language(blocks)
+    labels = [classify(block, by_words) for block in blocks]
     before, after = _nearest_labels(blocks, labels), _nearest_labels(blocks[::-1], labels[::-1])[::-1]
     kept = []
     for block, good, *near in zip(blocks, labels, before, after, strict=True):
         if good is None:
-            # One good neighbour is enough; the edges of an article count as good ones.
+            # One good neighbour is enough; the edges of an article count as good ones. Long lists of
+            # words often follow a text, so outside articles they need two, unless marked up as code or table.
             edge = block.place.in_main and not block.place.doubtful
-            good = any(edge if label is None else label for label in near)
+            is_list = block.length >= LONG and not block.place.in_main and block.element.name not in ("pre", "table")
+            good = (all if is_list else any)(edge if label is None else label for label in near)
         if good:
-            kept.append(block.text())
+            kept.append(block.text)
     return "\n".join(kept)
 
 

@@ -94,6 +94,26 @@ def test_short_paragraphs_in_a_wrapper_named_like_a_side_part():
     assert main_text(page).split("\n") == lines
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Он вышел из дома, когда было ещё темно, и пошёл по дороге к реке, которая была не так далеко от города. " * 3,
+        "Wyszedł z domu, gdy było jeszcze ciemno, i poszedł drogą do rzeki, która nie była tak daleko od miasta. " * 3,
+        "天还没亮他就出了门，沿着大路向河边走去，那条河离城里并不远。路上没有别的人，只有风吹过田野的声音。他走得很慢，一边走一边想着昨天的事情，直到太阳升起。",
+        "เขาออกจากบ้านตั้งแต่ฟ้ายังไม่สาง แล้วเดินไปตามถนนสู่แม่น้ำซึ่งอยู่ไม่ไกลจากเมือง " * 4,
+    ],
+)
+def test_texts_in_other_languages_without_an_article_element(text):
+    page = f"<div><a href=/>{text}</a></div><div>{text}</div><div>1999</div><div>{text}</div><footer>{text}</footer>"
+    assert main_text(page).split("\n") == [text.strip(), "1999", text.strip()]
+
+
+def test_long_code_and_word_lists_outside_an_article_element():
+    code, words = "x = f(y); " * 30, "cheap blue shoes " * 20
+    page = f"<p>{LONG_TEXT}</p><div>{code}</div><p>{LONG_TEXT}</p><pre>{code}</pre><div>{words}</div>"
+    assert main_text(page).split("\n") == [LONG_TEXT.strip(), code.strip(), LONG_TEXT.strip(), code.strip()]
+
+
 @pytest.mark.parametrize("html", ["", "   ", "<", "<p", "<article>", "</div></p>", "<!-- open", "<script>never closed", "&", "<a b='"])
 def test_broken_pages_have_no_text_or_their_own(html):
     assert isinstance(main_text(html), str)
