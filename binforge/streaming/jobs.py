@@ -35,13 +35,17 @@ def _schema(name: str) -> str:
     return ", ".join(f"`{c}` {t}" for c, t in TABLE_COLUMNS[name].items())
 
 
-def read_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+def read_stream(
+    spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """A stream of the Parquet files of table ``name`` arriving under ``source``.
 
     ``source`` is a folder of Parquet files or a single file; the schema is fixed, so no
-    file is sampled to infer it.
+    file is sampled to infer it. Without ``max_files_per_trigger`` a batch takes all files there are.
     """
-    reader = spark.readStream.schema(_schema(name)).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(_schema(name))
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if source.endswith(".parquet") and not is_dir(spark, source):
         folder, file_name = os.path.split(source)
         return reader.option("pathGlobFilter", file_name).parquet(folder)
@@ -207,7 +211,8 @@ def stream_daily_requests_bounded(
 ) -> DataFrame:
     """Daily demand per request combination with bounded state; days still open are not yet emitted."""
     out, checkpoint = _paths(spark, "daily_requests_bounded", data_dir, out_dir)
-    events = read_stream(spark, table_path(data_dir, "install_events"), "install_events")
+    # All waiting files in one batch: after a part of them, the watermark could pass events in the others.
+    events = read_stream(spark, table_path(data_dir, "install_events"), "install_events", max_files_per_trigger=None)
     query = (
         daily_requests_bounded(events, lateness)
         .writeStream.format("parquet")

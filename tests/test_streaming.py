@@ -3,6 +3,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from binforge.operators import ingest as ingest_ops
@@ -86,6 +88,20 @@ def test_registered_stream_jobs_run_over_a_table_folder(spark, sf0001, out_dir):
     assert set(bounded.columns) >= {"day", "crate", "target", "version", "status", "events", "last_seen"}
 
 
+def test_daily_demand_counts_every_file_of_a_large_backlog(spark, out_dir):
+    from datetime import datetime, timezone
+
+    source = os.path.join(out_dir, "install_events.parquet")
+    os.makedirs(source)
+    days = pa.array([datetime(2026, 11, day, tzinfo=timezone.utc) for day in (1, 9)], pa.timestamp("us", "UTC"))
+    table = pa.table({"ts": days, "crate": ["a", "a"], "count": [1, 1]})
+    files = jobs.FILES_PER_BATCH + 1
+    for i in range(files):
+        pq.write_table(table, os.path.join(source, f"{i}.parquet"))
+    got = jobs.stream_daily_requests_bounded(spark, out_dir, out_dir=out_dir).collect()
+    assert [(str(r.day), r.events) for r in got] == [("2026-11-01", files)]
+
+
 def test_upserts_merge_deltas_and_snapshots_and_replays_are_idempotent(spark):
     work = tempfile.mkdtemp(prefix="binforge-upsert-")
     keys = ["k1", "k2"]
