@@ -8,6 +8,8 @@ import shutil
 import subprocess
 import sys
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from binforge.__main__ import parameter
@@ -68,6 +70,14 @@ def test_reports_are_ingested_once_per_file(spark, out_dir):
     assert spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(out_dir, "install_events")).count() == 4
 
 
+def test_a_report_file_replaced_under_its_name_is_ingested_anew(spark, out_dir):
+    path = os.path.join(out_dir, "install_reports.parquet")
+    for crates in (["a"], ["b", "c", "d"]):
+        pq.write_table(pa.table({"ts": pa.nulls(len(crates), pa.timestamp("us", "UTC")), "query": [f"crate={c}" for c in crates]}), path)
+        for _ in range(2):
+            assert sorted(r.crate for r in ingest.ingest_install_reports(spark, out_dir, out_dir).collect()) == crates
+
+
 def test_queues_are_shuffled_anew_unless_seeded(spark, sf0001):
     order = lambda seed=None: [tuple(r) for r in backlog.build_queues(spark, sf0001, seed=seed).orderBy("queue", "target", "pos").collect()]
     assert order(7) == order(7)
