@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binforge.llm import exact_duplicates, html_text, mixing, near_duplicates, packing, quality_classifier, quality_rules
+from binforge.llm import (
+    exact_duplicates,
+    html_text,
+    jaccard_join,
+    mixing,
+    near_duplicates,
+    packing,
+    phrases,
+    quality_classifier,
+    quality_rules,
+    ranked_search,
+)
 from binforge.llm import token_counts as counting
 from binforge.llm.storage import read_corpus
 
@@ -75,3 +86,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents", "doc_id", "text")
     labels = read_corpus(spark, data_dir, "labels", "doc_id", "quality")
     return quality_rules.apply_rules(docs, quality_rules.train_rules(docs, labels))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that have four fifths of their five-word sequences in common, linked on and on."""
+    return jaccard_join.similar_groups(read_corpus(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two to four words that hold together best in each language."""
+    return phrases.collocations(read_corpus(spark, data_dir, "documents", "text", "lang"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by their terms."""
+    docs = read_corpus(spark, data_dir, "documents", "doc_id", "text")
+    return ranked_search.search(docs, read_corpus(spark, data_dir, "benchmark", "item_id", "text"))
