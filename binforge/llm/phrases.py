@@ -46,6 +46,18 @@ def words_and_cuts(text: bytes) -> list[bytes]:
     return list(filter(None, text.translate(_PLAIN).replace(b"\n", b" \n ").split(b" ")))
 
 
+class WordHashes(dict):
+    """The hashes of the words of a language, computed once each; a cut has 0."""
+
+    def __init__(self, lang: str):
+        super().__init__({b"\n": 0})
+        self.seed = xxh64_intdigest(lang)
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = found = xxh64_intdigest(word, self.seed)
+        return found
+
+
 def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The hash of a phrase, from those of its words but the last and but the first."""
     return left * _LEFT + right * _RIGHT
@@ -147,20 +159,27 @@ def neighbour_counts(docs: DataFrame, levels: list[Frequent]) -> DataFrame:
             held.clear()
             return pa.RecordBatch.from_arrays([pa.array(left.view(np.int64)), pa.array(right.view(np.int64)), pa.array(n)], ["left", "right", "a"])
 
+        known_words: dict[str, WordHashes] = {}
         for batch in batches:
-            for lang, text in zip(*batch.columns, strict=True):
-                words = words_and_cuts(text.as_py())
-                hashes = np.fromiter(map(xxh64_intdigest, words, repeat(xxh64_intdigest(lang.as_py()))), np.uint64, len(words))
-                known = np.fromiter(map(b"\n".__ne__, words), bool, len(words)) & levels[0].holds(hashes)
-                for level in levels[1:]:
-                    hashes, known = joined(hashes[:-1], hashes[1:]), known[:-1] & known[1:]
-                    known &= level.holds(hashes)
-                starts = np.flatnonzero(known[:-1] & known[1:])
-                held.append((hashes[starts], hashes[starts + 1]))
-                n_held += len(starts)
-                if n_held > HELD:
-                    yield flush()
-                    n_held = 0
+            found = []
+            for lang, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if lang not in known_words:
+                    known_words[lang] = WordHashes(lang)
+                words = words_and_cuts(text + b"\n")
+                found.append(np.fromiter(map(known_words[lang].__getitem__, words), np.uint64, len(words)))
+            if sum(map(len, known_words.values())) > HELD // 4:
+                known_words.clear()
+            hashes = np.concatenate(found)
+            known = (hashes != 0) & levels[0].holds(hashes)
+            for level in levels[1:]:
+                hashes, known = joined(hashes[:-1], hashes[1:]), known[:-1] & known[1:]
+                known[known] = level.holds(hashes[known])
+            starts = np.flatnonzero(known[:-1] & known[1:])
+            held.append((hashes[starts], hashes[starts + 1]))
+            n_held += len(starts)
+            if n_held > HELD:
+                yield flush()
+                n_held = 0
         if held:
             yield flush()
 
