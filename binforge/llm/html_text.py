@@ -5,9 +5,9 @@ are clear by themselves, from their length, their share of link text and their s
 common words. In the second pass an unclear block takes the class of the nearest decided
 blocks around it in the same part of the page.
 
-Elements around the main text, such as menus, are left out whole. A name such as "sidebar"
-or "social" proves less, as wrappers of whole pages carry it too: in such parts only long
-blocks are clear. No element that holds an article is left out.
+Elements around the main text, such as menus, are left out whole, and so are parts named like
+a sidebar, comments or a notice. Wrappers of whole pages carry such names too. A part is such a
+wrapper if it holds an article, or most of the text while there is no clear text beside it.
 
 Common words tell text from lists and code only in languages whose words are known. Where
 they are rare in most of a page's text, length and links decide alone.
@@ -69,8 +69,9 @@ COMMON_WORDS = frozenset(
     इस उस एक और कर करने का कि की के को गया जो तक तो था थी थे ने नहीं पर भी में यह ये लिए वह से हैं है हो
     """.split()
 )
-#: Elements whose content is never text of the page.
-HIDDEN = frozenset("head script style noscript template svg math iframe object canvas textarea select button".split())
+#: Elements whose content is never text of the page. Tags inside the first ones are no tags.
+RAW = frozenset("script style textarea title iframe noembed noframes".split())
+HIDDEN = frozenset("noscript template svg object canvas select button annotation annotation-xml".split())
 #: Elements around the main text, and those that hold it.
 APART = frozenset("nav footer aside dialog menu".split())
 MAIN = frozenset("article main".split())
@@ -80,6 +81,8 @@ INLINE = frozenset(
     """
     a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike
     strong sub sup time tt u var wbr
+    math maction menclose merror mfrac mfenced mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt
+    mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics
     """.split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -104,12 +107,11 @@ KNOWN = 0.25
 
 
 class Place(NamedTuple):
-    """The part of the page a block is in. ``doubtful`` parts are named like one beside the main text."""
+    """The part of the page a block is in."""
 
     number: int = 0
     in_main: bool = False
     apart: bool = False
-    doubtful: bool = False
 
 
 @dataclass
@@ -122,8 +124,18 @@ class Element:
     in_main: bool = False
     holds_main: bool = False
     chars: int = 0
+    #: Clear text that is in no other doubtful part inside this one, and whether the element is such a part itself.
+    clear: int = 0
     place: Place = Place()
 
+    @property
+    def named_part(self) -> Element:
+        """The innermost doubtful part, or the page, that this element is in."""
+        element = self
+        while element.around and element.kind != "doubtful":
+            element = element.around
+        return element
+
 
 @dataclass
 class Block:
@@ -156,30 +168,69 @@ class Block:
         return self.place.apart or self.link_chars > MOST_LINKS * len(self.text)
 
 
-def _set_places(elements: list[Element], blocks: list[Block]) -> None:
+def _is_side_part(element: Element, page: Element) -> bool:
+    """Whether an element with a doubtful name is one beside the main text, and no wrapper of it."""
+    if element.holds_main:
+        return False
+    scope, beside = element.around, 0
+    while scope:
+        if scope.kind == "doubtful" or not scope.around:
+            beside = max(beside, scope.clear)
+        scope = scope.around
+    # Beside an article any paragraph of it is enough; inside one, or without one, it takes a long text.
+    enough = SHORT if page.holds_main and not element.in_main else LONG
+    return beside >= enough or 2 * element.chars <= page.chars or element.chars < LONG
+
+
+def _set_places(elements: list[Element], blocks: list[Block], by_name: bool) -> None:
     """Decide for each element, outer ones first, what it is a part of."""
     page = elements[0]
-    if not page.holds_main:
-        for block in blocks:
+    for block in blocks:
+        if block.link_chars <= MOST_LINKS * len(block.text):
             block.element.chars += len(block.text) - block.link_chars
-        for element in reversed(elements[1:]):
-            element.around.chars += 0 if element.kind == "apart" else element.chars
+            inside = block.element
+            while inside and inside.kind != "apart":
+                inside = inside.around
+            part = block.element.named_part
+            if not inside and (block.element.in_main or not page.holds_main):
+                part.clear = max(part.clear, block.length)
+    for element in reversed(elements[1:]):
+        element.around.chars += 0 if element.kind == "apart" else element.chars
     for number, element in enumerate(elements[1:], 1):
         outer = element.around.place
-        # On a page without an article, the part with most of the text is no side part.
-        wraps = element.holds_main or 2 * element.chars > page.chars
         if element.kind == "main":
             element.place = Place(number, in_main=True)
         elif outer.apart or element.kind == "apart" and not element.holds_main:
             element.place = Place(-1, apart=True)
-        elif element.kind == "doubtful" and not wraps:
-            element.place = Place(number, outer.in_main, doubtful=True)
+        elif element.kind == "doubtful" and by_name and _is_side_part(element, page):
+            element.place = Place(-1, apart=True)
         else:
             element.place = outer
 
 
-def page_blocks(html: str) -> list[Block]:
-    """The blocks with text, in page order. Broken markup never loses text outside hidden elements."""
+def _end_of_hidden(html: str, name: str, at: int) -> int:
+    """Where an element without text of the page ends; ``at`` if its end tag is missing.
+
+    Without an end tag of its own, what follows is not inside it.
+    """
+    if name in RAW:
+        end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
+        return end.end() if end else len(html) if name in ("script", "style") else at
+    depth = 1
+    for tag in re.compile(rf"<(/?)(?:({name})|article|main|body)\b[^>]*>", re.IGNORECASE).finditer(html, at):
+        if not tag[2]:
+            return at
+        depth += -1 if tag[1] else not tag[0].endswith("/>")
+        if not depth:
+            return tag.end()
+    return at
+
+
+def page_blocks(html: str, by_name: bool = True) -> list[Block]:
+    """The blocks with text, in page order. Broken markup never loses text outside hidden elements.
+
+    Unless ``by_name`` is set, no part is set apart for its name alone.
+    """
     page = Element()
     elements, opened, blocks, links, at = [page], [page], [], 0, 0
     block = Block(page)
@@ -194,9 +245,9 @@ def page_blocks(html: str) -> list[Block]:
         add(html[at : found.start()])
         at = found.end()
         closing, name = found[1], (found[2] or "").lower()
-        if name in HIDDEN and not closing:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, at)
-            at = end.end() if end else len(html)
+        if name in RAW or name in HIDDEN:
+            if not closing and (name in RAW or not found[3].endswith("/")):
+                at = _end_of_hidden(html, name, at)
         elif name == "a":
             links = 0 if closing else 1
         elif name == "br":
@@ -232,7 +283,7 @@ def page_blocks(html: str) -> list[Block]:
             block = Block(opened[-1])
     add(html[at:])
     blocks = [b for b in [*blocks, block] if b.text]
-    _set_places(elements, blocks)
+    _set_places(elements, blocks, by_name)
     return blocks
 
 
@@ -248,7 +299,7 @@ def classify(block: Block, by_words: bool = True) -> bool | None:
         return False
     if block.length >= LONG and (block.common >= SOME_COMMON or not by_words):
         return True
-    if block.length >= SHORT and (block.common >= MANY_COMMON or not by_words) and not block.place.doubtful:
+    if block.length >= SHORT and (block.common >= MANY_COMMON or not by_words):
         return True
     return None
 
@@ -256,6 +307,14 @@ def classify(block: Block, by_words: bool = True) -> bool | None:
 def main_text(html: str) -> str:
     """The main text of a page, one line per block; empty if there is none."""
     blocks = page_blocks(html)
+    kept = _main_blocks(blocks)
+    if not kept and any(block.place.apart and block.length >= LONG for block in blocks):
+        # Several parts with doubtful names share the text between them.
+        kept = [block for block in _main_blocks(page_blocks(html, by_name=False)) if block.length >= LONG]
+    return "\n".join(block.text for block in kept)
+
+
+def _main_blocks(blocks: list[Block]) -> list[Block]:
     by_words = knows_language(blocks)
     labels = [classify(block, by_words) for block in blocks]
     before, after = _nearest_labels(blocks, labels), _nearest_labels(blocks[::-1], labels[::-1])[::-1]
@@ -264,12 +323,12 @@ def main_text(html: str) -> str:
         if good is None:
             # One good neighbour is enough; the edges of an article count as good ones. Long lists of
             # words often follow a text, so outside articles they need two, unless marked up as code or table.
-            edge = block.place.in_main and not block.place.doubtful
+            edge = block.place.in_main
             is_list = block.length >= LONG and not block.place.in_main and block.element.name not in ("pre", "table")
             good = (all if is_list else any)(edge if label is None else label for label in near)
         if good:
-            kept.append(block.text)
-    return "\n".join(kept)
+            kept.append(block)
+    return kept
 
 
 def _nearest_labels(blocks: list[Block], labels: list[bool | None]) -> list[bool | None]:

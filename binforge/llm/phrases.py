@@ -89,7 +89,8 @@ class Frequent:
 
 def frequent_phrases(units: DataFrame) -> Frequent:
     """What workers need to know of ``units``, which has ``hash`` and ``a``, the number of occurrences."""
-    top = units.orderBy(F.desc("a"), "hash").limit(RANKED).select("hash").toPandas()["hash"].to_numpy(np.int64).view(np.uint64)
+    ranked = save(units.orderBy(F.desc("a"), "hash").limit(RANKED).select("hash", "a"), "ranks").toPandas()
+    top = ranked.sort_values(["a", "hash"], ascending=[False, True])["hash"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(top)
     slot = F.col("hash").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot.bitwiseAND(F.lit(63)).cast("int"))

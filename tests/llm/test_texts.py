@@ -146,3 +146,58 @@ def test_counts_of_long_repeats(documents):
     text = "a b c d e f g h i j " * 500 + "once\nonce"
     (row,) = documents([(1, text)]).select(text_stats(documents([]).sparkSession).alias("s")).select("s.*").collect()
     assert tuple(row)[: len(COUNTS)] == plain_counts(text)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>T</title><meta charset=utf-8><body><article><p>{}</p></article>",
+        "<head><title>T</title><p>{}</p>",
+        "<svg/><article><p>{}</p></article>",
+        "<svg><svg><path/></svg><text>Logo</text></svg><article><p>{}</p></article>",
+        "<div><button>Menu</div><article><p>{}</p></article><form><button>Send</button></form>",
+        "<body><select><option>One<main><p>{}</p></main>",
+        "<noscript>Turn it on</noscript><template><p>Row</p></template><div><p>{}</p></div>",
+    ],
+)
+def test_elements_without_text_end_where_they_should(page):
+    text = main_text(page.format(LONG_TEXT)).split("\n")
+    assert text[-1] == LONG_TEXT.strip()
+    assert not {"T", "Logo", "Send", "Turn it on", "Row"} & set(text)
+
+
+def test_formulas_and_buttons_inside_a_line():
+    page = "<article><p>It is <math><mi>x</mi><mo>=</mo><mn>2</mn></math> as<button>Copy</button> we know.</p></article>"
+    assert main_text(page) == "It is x=2 as we know."
+
+
+SIDE_TEXT = "I am one of those who have read this, and it is not what I had for a text of the kind that they had in the past. " * 5
+
+
+@pytest.mark.parametrize("part", ["div class=comments", "div id=cookie-notice", "div class='page-sidebar'", "section class=advert", "form", "aside", "nav"])
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article><h1>Head</h1><p>{text}</p></article><{part}><p>{side}</p></{end}>",
+        "<{part}><p>{side}</p></{end}><article><h1>Head</h1><p>{text}</p></article>",
+        "<article><h1>Head</h1><p>{text}</p><{part}><p>{side}</p><p>{side}</p></{end}></article>",
+        "<div class=has-sidebar><h1>Head</h1><p>{text}</p><{part}><p>{side}</p></{end}></div>",
+        "<form><h1>Head</h1><p>{text}</p><div><{part}><div>{side}</div></{end}></div></form>",
+    ],
+)
+def test_long_side_parts_beside_and_inside_a_text(page, part):
+    if page.startswith("<form>") and part == "form":
+        pytest.skip("forms cannot be nested")
+    html = page.format(part=part, end=part.split()[0], text=LONG_TEXT, side=SIDE_TEXT)
+    assert main_text(html).split("\n") == ["Head", LONG_TEXT.strip()]
+
+
+def test_long_comments_beside_a_short_article():
+    short = "It was the best of times, and it was the worst of times, as they said to him in the town."
+    assert main_text(f"<article><p>{short}</p></article><div class=comments><p>{SIDE_TEXT}</p></div>") == short
+
+
+def test_text_shared_by_parts_with_doubtful_names():
+    parts = [f"{LONG_TEXT}{i}" for i in range(4)]
+    page = "".join(f"<div class='share-column'><p>{part}</p></div>" for part in parts)
+    assert main_text(page + "<div class=share>Share</div>").split("\n") == parts
