@@ -16,6 +16,7 @@ from binforge.streaming import jobs as streams
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "popular_packages": registry.popular_packages,
+    "popularity_changes": registry.popularity_changes,
     "registry_default_versions": registry.registry_default_versions,
     "top_downloaded_binaries": registry.top_downloaded_binaries,
     "binary_names": registry.binary_names,

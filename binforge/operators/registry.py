@@ -76,6 +76,40 @@ def popular_packages(
     return filter_installable(joined, minimum_downloads).select("crate")
 
 
+def popularity(
+    crates: DataFrame, versions: DataFrame, defaults: DataFrame, downloads: DataFrame, minimum_downloads: int = DEFAULT_MINIMUM_DOWNLOADS
+) -> DataFrame:
+    """``crate_id, crate, fails``: why a package is not popular, null if it is.
+
+    The first reason that holds counts: ``yanked`` (or not known to be live), ``few
+    downloads``, ``no binaries``. Packages that lack a row in one of the tables are absent.
+    """
+    joined = join_registry(crates, versions, defaults, downloads)
+    fails = (
+        F.when(~F.col("yanked").eqNullSafe("f"), "yanked")
+        .when(F.coalesce(F.col("downloads") <= minimum_downloads, F.lit(True)), "few downloads")
+        .when(F.coalesce(F.col("bin_names") == "{}", F.lit(True)), "no binaries")
+    )
+    return joined.select("crate_id", "crate", fails.alias("fails"))
+
+
+def popularity_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``crate_id, crate, change, reason`` of packages that are popular in one of two dumps.
+
+    Both tables are results of :func:`popularity`. ``reason`` is why the package fails in the
+    other dump, ``not listed`` if it is absent there.
+    """
+    absent = F.lit("not listed")
+    old = before.select("crate_id", F.col("crate").alias("old_name"), F.coalesce("fails", F.lit("")).alias("old"))
+    new = after.select("crate_id", F.col("crate").alias("new_name"), F.coalesce("fails", F.lit("")).alias("new"))
+    both = old.join(new, "crate_id", "full").withColumns({"old": F.coalesce("old", absent), "new": F.coalesce("new", absent)})
+    entered = F.col("new") == ""
+    return both.where(entered != (F.col("old") == "")).select(
+        "crate_id", F.coalesce("new_name", "old_name").alias("crate"), F.when(entered, "entered").otherwise("left").alias("change"),
+        F.when(entered, F.col("old")).otherwise(F.col("new")).alias("reason"),
+    )
+
+
 def top_downloaded(candidates: DataFrame, k: int = 100) -> DataFrame:
     """Candidates ranked by downloads; ties share a rank; every rank up to ``k`` kept.
 

@@ -20,7 +20,7 @@ from binforge.plans.ledger import append_failures, excluded_frame
 from binforge.plans.registry import popular_packages_frame
 from binforge.plans.versions import stable_frame
 from binforge.sources.fs import qualified
-from binforge.sources.materialize import output_root, result_key
+from binforge.sources.materialize import new_run, output_root, result_key
 from binforge.sources.tables import Tables
 
 ORDER_SCHEMA = (
@@ -78,7 +78,8 @@ def queue_sizes(
 
 def _write_orders(spark: SparkSession, orders: DataFrame, path: str) -> DataFrame:
     """Write the orders as JSON records for the dispatcher and return them as read back."""
-    ops.dispatch_records(orders).write.mode("overwrite").text(path)
+    path = new_run(path)
+    ops.dispatch_records(orders).write.text(path)
     return spark.read.schema(ORDER_SCHEMA).json(path)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from binforge.operators import telemetry as tele
 from binforge.operators import versions as ops
 from binforge.sources.fs import qualified
-from binforge.sources.materialize import output_root, result_key
+from binforge.sources.materialize import output_root, result_key, save_run
 from binforge.sources.tables import Tables
 
 INDEX_COLUMNS = ["name", "vers", "yanked", "seq"]
@@ -54,8 +54,7 @@ def malformed_index_lines(
     if strict and bad.limit(1).count() > 0:
         raise ValueError("version index holds malformed lines")
     path = os.path.join(output_root(spark, out_dir), "quarantine", "index_lines", result_key(qualified(spark, data_dir)))
-    bad.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return save_run(bad, path)
 
 
 def index_dump_drift(spark: SparkSession, data_dir: str) -> DataFrame:

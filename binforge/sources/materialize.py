@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from binforge.session import shared_dir
-from binforge.sources.fs import exists
+from binforge.sources.fs import committed_partitions, data_files, exists
 
 
 def result_key(*parts: object) -> str:
@@ -32,3 +34,26 @@ def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame])
     if not exists(spark, os.path.join(path, "_SUCCESS")):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def input_version(spark: SparkSession, *paths: str) -> str:
+    """A key for the present files of some tables; it changes when a file is added, removed or replaced."""
+    return result_key(*(file.version for path in paths for file in data_files(spark, path)))
+
+
+def new_run(folder: str) -> str:
+    """A folder of its own for what one run of a job writes, so that results of earlier runs stay readable."""
+    return os.path.join(folder, f"run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_run(spark: SparkSession, folder: str) -> str | None:
+    """The folder of the last run under ``folder`` whose result is complete."""
+    runs = committed_partitions(spark, folder, "run")
+    return os.path.join(folder, f"run={max(runs)}") if runs else None
+
+
+def save_run(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as the result of a new run and return it as read from there."""
+    path = new_run(folder)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from binforge.sources.fs import modified
+from binforge.sources.fs import is_dir, modified
 
 # Columns each job may rely on, per table, with their types.
 TABLE_COLUMNS: dict[str, dict[str, str]] = {
@@ -116,26 +116,30 @@ def table_path(data_dir: str, name: str) -> str:
 _SCHEMAS: dict[tuple[str, str, int], StructType] = {}
 
 
-def _base_read(spark: SparkSession, path: str, name: str) -> DataFrame:
+def _base_read(spark: SparkSession, path: str, name: str, files: list[str] | None) -> DataFrame:
     changed = modified(spark, path)
     if changed is None:
         raise MissingInputError(f"table {name!r} not found at {path}")
     key = (spark.sparkContext.applicationId, path, changed)
     if key not in _SCHEMAS:
         _SCHEMAS[key] = spark.read.parquet(path).schema
-    return spark.read.schema(_SCHEMAS[key]).parquet(path)
+    reader = spark.read.schema(_SCHEMAS[key])
+    if files and is_dir(spark, path):
+        return reader.option("basePath", path).parquet(*files)
+    return reader.parquet(path)
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None
+    spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None, files: list[str] | None = None
 ) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with ``columns`` selected by name.
 
+    ``files`` limits the read to some of the table's files.
     Raises :class:`MissingInputError` when the table or a requested column is missing.
     """
     wanted = list(columns) if columns is not None else list(TABLE_COLUMNS[name])
     path = table_path(data_dir, name)
-    df = _base_read(spark, path, name)
+    df = _base_read(spark, path, name, files)
     present = set(df.columns)
     missing = [c for c in wanted if c not in present]
     if missing:

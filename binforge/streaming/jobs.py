@@ -1,10 +1,12 @@
 """Continuous jobs over install reports and install events.
 
 Every job keeps its progress in a checkpoint folder, so a stopped job resumes where it
-left off: the file sink commits each batch once through its metadata log, and the
-upserting sinks write each batch's changed rows (and now and then a full snapshot) into
-folders named by the batch id, so a replayed batch overwrites its own files instead of
-adding to them.
+left off. The file sink commits each batch once through its metadata log. The upserting
+sinks keep a table of the newest row of each key, see :func:`upsert_into`.
+
+A stream only ever reads new files. So a job remembers which files it has taken in, and
+when one of them is replaced or gone it starts anew: a new generation of its state reads
+all files that there are now.
 """
 
 from __future__ import annotations
@@ -12,21 +14,25 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from binforge.functions.dates import utc_day
 from binforge.operators import ingest as ingest_ops
-from binforge.sources.fs import committed_partitions, is_dir, qualified
+from binforge.sources.fs import data_files, is_dir, named_files, qualified, read_text, write_text
 from binforge.sources.materialize import output_root, result_key
 from binforge.sources.tables import TABLE_COLUMNS, table_path
 
 REQUEST_KEYS = ["crate", "target", "version", "status"]
 STATUS_KEYS = ["target", "status"]
 EPOCH_COLUMN = "epoch"
+#: Written into a folder once it is complete, with the number of the batch.
+EPOCH_MARK = "_epoch-"
+#: In each generation of a job's state, the versions of the files it takes in.
+FILE_LIST = "_files"
 #: Raised by hand when a query changes so that it cannot continue from its saved state.
-STATE_VERSION = 1
+STATE_VERSION = 2
 #: Files taken into one batch, so that a first run does not swallow the whole history at once.
 FILES_PER_BATCH = 1000
 
@@ -43,7 +49,8 @@ def read_stream(
     ``source`` is a folder of Parquet files or a single file; the schema is fixed, so no
     file is sampled to infer it. Without ``max_files_per_trigger`` a batch takes all files there are.
     """
-    reader = spark.readStream.schema(_schema(name))
+    # By default Spark passes over files that are a week older than the newest one it has seen.
+    reader = spark.readStream.schema(_schema(name)).option("maxFileAge", "36500d")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if source.endswith(".parquet") and not is_dir(spark, source):
@@ -71,75 +78,100 @@ def start_install_event_ingest(
     return writer.start(out_path)
 
 
-def _epochs(spark: SparkSession, path: str, before: int | None = None) -> list[int]:
-    """Committed epochs under ``path`` (folders ``epoch=N``), optionally older than ``before``."""
-    epochs = sorted(int(v) for v in committed_partitions(spark, path, EPOCH_COLUMN))
-    return [e for e in epochs if before is None or e < before]
+def _parts(spark: SparkSession, path: str) -> dict[str, int]:
+    """The complete folders of an upserted table and the batch that wrote each."""
+    return {folder: int(epoch) for folder, epoch in named_files(spark, path, EPOCH_MARK)}
 
 
-def _read_epochs(spark: SparkSession, folder: str, epochs: list[int]) -> DataFrame:
-    paths = [os.path.join(folder, f"{EPOCH_COLUMN}={epoch}") for epoch in epochs]
-    return spark.read.option("basePath", folder).parquet(*paths)
+def _newest_rows(spark: SparkSession, folders: list[str], keys: list[str], where: Column | None = None) -> DataFrame:
+    """The newest row of each key in ``folders``, with its batch number."""
+    rows = spark.read.parquet(*folders)
+    rows = rows if where is None else rows.where(where)
+    values = [c for c in rows.columns if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH_COLUMN)).alias("_row"))
+    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def current_state(spark: SparkSession, path: str, keys: list[str], upto: int | None = None) -> DataFrame | None:
-    """The upserted table as of the newest committed epoch.
+def _needed(parts: dict[str, int], bucket: int | None = None) -> list[str]:
+    """The newest folder of each bucket, or of one, and all later changes."""
+    bases: dict[str, tuple[int, str]] = {}
+    for folder, epoch in parts.items():
+        if "/bucket=" in folder and (bucket is None or f"/bucket={bucket}/" in folder):
+            name = os.path.dirname(folder)
+            bases[name] = max(bases.get(name, (-1, "")), (epoch, folder))
+    complete = len(bases) == (_n_buckets(parts) if bucket is None else 1)
+    since = min(epoch for epoch, _ in bases.values()) if complete else -1
+    return [folder for _, folder in bases.values()] + [f for f, epoch in parts.items() if "/change=" in f and epoch > since]
 
-    With ``upto`` it is the state after that epoch, built from an earlier snapshot: one of
-    the same epoch may be left from a run that stopped, and is about to be replaced.
 
-    The newest snapshot holds every key; deltas written after it hold only the keys their
-    batches changed, so each key's row from the latest epoch wins.
+def _n_buckets(parts: dict[str, int]) -> int:
+    """Into how many buckets the table is divided; each folder of changes names it."""
+    return next((int(folder.rsplit("-of-", 1)[1]) // 2 for folder in parts if "-of-" in folder), 0)
+
+
+def current_state(spark: SparkSession, path: str, keys: list[str], upto: int | None = None) -> DataFrame | None:
+    """The upserted table as of its newest batch, or None if there is none yet.
+
+    With ``upto`` it is the state after that batch, as far back as changes are kept.
     """
-    snapshot_dir, delta_dir = os.path.join(path, "snapshot"), os.path.join(path, "delta")
-    snapshots = _epochs(spark, snapshot_dir, upto)
-    base_epoch = snapshots[-1] if snapshots else None
-    deltas = [e for e in _epochs(spark, delta_dir, None if upto is None else upto + 1) if base_epoch is None or e > base_epoch]
-    parts = []
-    if base_epoch is not None:
-        parts.append(_read_epochs(spark, snapshot_dir, [base_epoch]))
-    if deltas:
-        parts.append(_read_epochs(spark, delta_dir, deltas))
+    parts = _parts(spark, path)
     if not parts:
         return None
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    if not deltas:
-        return rows.drop(EPOCH_COLUMN)
-    values = [c for c in rows.columns if c not in keys and c != EPOCH_COLUMN]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH_COLUMN)).alias("_row"))
-    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    if upto is None:
+        return _newest_rows(spark, _needed(parts), keys).drop(EPOCH_COLUMN)
+    return _newest_rows(spark, list(parts), keys, F.col(EPOCH_COLUMN) <= upto).drop(EPOCH_COLUMN)
 
 
 def latest_version(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
-    """The upserted table at ``path`` as of its newest committed epoch."""
+    """The upserted table at ``path`` as of its newest batch."""
     return current_state(spark, path, keys)
 
 
 def upsert_into(path: str, keys: list[str], snapshot_every: int = 20) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts each batch's rows on ``keys`` into ``path``.
 
-    Each batch writes only the rows it changed, as the delta of its epoch; every
-    ``snapshot_every`` epochs (and when there is no snapshot yet) the full table is
-    written once more as a snapshot, so readers never merge more than that many deltas.
-    Both writes replace their own epoch's folder, so replaying an epoch after a restart
-    rewrites the same files instead of applying the batch twice. Keys compare NULL-safely.
+    Each batch writes the rows it changed, and brings one bucket of the table up to date:
+    ``snapshot_every`` buckets, told apart by a hash of the keys, take turns. So no batch
+    rewrites the whole table, and a reader merges at most the changes of one full turn.
+
+    The number of folders is fixed. Changes are overwritten after two full turns, and each
+    bucket has two folders that are written in turn, so a table that was read before stays
+    readable for a full turn. A folder counts once its mark is written. A batch that is
+    replayed after a restart writes the same folders again. Keys compare NULL-safely.
     """
+    kept = 2 * snapshot_every
+
+    def write(rows: DataFrame, folder: str, epoch: int) -> None:
+        rows.write.mode("overwrite").parquet(folder)
+        write_text(rows.sparkSession, f"{folder}/{EPOCH_MARK}{epoch}", "")
 
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(
-            os.path.join(path, "delta", f"{EPOCH_COLUMN}={epoch}")
-        )
-        snapshots = _epochs(spark, os.path.join(path, "snapshot"), epoch)
-        if not snapshots or epoch - snapshots[-1] >= snapshot_every:
-            state = current_state(spark, path, keys, upto=epoch)
-            state.write.mode("overwrite").parquet(
-                os.path.join(path, "snapshot", f"{EPOCH_COLUMN}={epoch}")
-            )
+        of_bucket = F.pmod(F.xxhash64(*keys), F.lit(snapshot_every))
+        parts = _parts(spark, path)
+        for bucket in range(snapshot_every):
+            updated = max((e for f, e in parts.items() if f"/bucket={bucket}/" in f and e < epoch), default=-1)
+            # Its turn, or the last chance before changes that it lacks are overwritten.
+            if bucket == epoch % snapshot_every or updated < epoch - kept:
+                turn = os.path.join(path, f"bucket={bucket}", f"turn={epoch // snapshot_every % 2}")
+                earlier = {f: e for f, e in parts.items() if e < epoch}
+                rows = batch.withColumn(EPOCH_COLUMN, F.lit(epoch).cast("bigint")).where(of_bucket == bucket)
+                if folders := _needed(earlier, bucket):
+                    before = _newest_rows(spark, folders, keys, of_bucket == bucket)
+                    rows = before.join(rows.select(*[F.col(k).alias(f"_{k}") for k in keys]), _same(keys), "left_anti").unionByName(rows)
+                write(rows, turn, epoch)
+        write(batch.withColumn(EPOCH_COLUMN, F.lit(epoch).cast("bigint")), os.path.join(path, f"change={epoch % kept}-of-{kept}"), epoch)
 
     return apply
 
 
+def _same(keys: list[str]) -> Column:
+    same = F.lit(True)
+    for key in keys:
+        same &= F.col(key).eqNullSafe(F.col(f"_{key}"))
+    return same
+
+
 def start_upserting_aggregate(
     aggregated: DataFrame, keys: list[str], out_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -177,14 +209,24 @@ def daily_requests_bounded(events: DataFrame, lateness: str = "1 day") -> DataFr
     return windowed.select(utc_day(F.col("w.start")).alias("day"), *REQUEST_KEYS, "events", "last_seen")
 
 
-def _paths(spark: SparkSession, name: str, data_dir: str, out_dir: str | None) -> tuple[str, str]:
+def _state(spark: SparkSession, name: str, data_dir: str, table: str, out_dir: str | None) -> tuple[str, str]:
+    """Where a job over ``table`` keeps its result and its progress.
+
+    The last generation goes on if every file it has taken in is still there unchanged.
+    """
     base = os.path.join(output_root(spark, out_dir), "streams", name, result_key(qualified(spark, data_dir), STATE_VERSION))
-    return os.path.join(base, "table"), os.path.join(base, "checkpoint")
+    present = {file.version for file in data_files(spark, table_path(data_dir, table))}
+    last = max((int(folder.rsplit("=", 1)[1]) for folder, _ in named_files(spark, base, FILE_LIST)), default=0)
+    taken = set(read_text(spark, f"{base}/generation={last}/{FILE_LIST}").split("\n")) - {""}
+    generation = os.path.join(base, f"generation={last if taken <= present else last + 1}")
+    # Written first: whatever the run takes in is on the list, even if it is cut short.
+    write_text(spark, f"{generation}/{FILE_LIST}", "\n".join(sorted(present)))
+    return os.path.join(generation, "table"), os.path.join(generation, "checkpoint")
 
 
 def stream_install_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest all install reports that have arrived, continuing from the last run, and return the events."""
-    out, checkpoint = _paths(spark, "install_events", data_dir, out_dir)
+    out, checkpoint = _state(spark, "install_events", data_dir, "install_reports", out_dir)
     reports = read_stream(spark, table_path(data_dir, "install_reports"), "install_reports")
     start_install_event_ingest(spark, reports, out, checkpoint).awaitTermination()
     return spark.read.parquet(out).select("ts", *ingest_ops.ALLOWED_TAGS, "count")
@@ -192,7 +234,7 @@ def stream_install_events(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def stream_recent_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Last time seen and events per request combination, maintained incrementally."""
-    out, checkpoint = _paths(spark, "recent_requests", data_dir, out_dir)
+    out, checkpoint = _state(spark, "recent_requests", data_dir, "install_events", out_dir)
     events = read_stream(spark, table_path(data_dir, "install_events"), "install_events")
     start_upserting_aggregate(recent_requests_aggregate(events), REQUEST_KEYS, out, checkpoint).awaitTermination()
     return latest_version(spark, out, REQUEST_KEYS).select(*REQUEST_KEYS, "last_seen", "events")
@@ -200,7 +242,7 @@ def stream_recent_requests(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def stream_status_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running installs per (target, status), maintained incrementally."""
-    out, checkpoint = _paths(spark, "status_counts", data_dir, out_dir)
+    out, checkpoint = _state(spark, "status_counts", data_dir, "install_events", out_dir)
     events = read_stream(spark, table_path(data_dir, "install_events"), "install_events")
     start_upserting_aggregate(status_counts_aggregate(events), STATUS_KEYS, out, checkpoint).awaitTermination()
     return latest_version(spark, out, STATUS_KEYS).select(*STATUS_KEYS, "installs", "last_ts")
@@ -210,7 +252,7 @@ def stream_daily_requests_bounded(
     spark: SparkSession, data_dir: str, lateness: str = "1 day", out_dir: str | None = None
 ) -> DataFrame:
     """Daily demand per request combination with bounded state; days still open are not yet emitted."""
-    out, checkpoint = _paths(spark, "daily_requests_bounded", data_dir, out_dir)
+    out, checkpoint = _state(spark, "daily_requests_bounded", data_dir, "install_events", out_dir)
     # All waiting files in one batch: after a part of them, the watermark could pass events in the others.
     events = read_stream(spark, table_path(data_dir, "install_events"), "install_events", max_files_per_trigger=None)
     query = (
