@@ -26,7 +26,7 @@ CONTENT_HEADERS = (
     "upgrade",
 )
 #: Query parameters that track visitors and do not change the page.
-TRACKING = "utm_[a-z]+|gclid|fbclid|ref"
+TRACKING = "utm_[a-z]+|gclid|fbclid"
 
 
 def canonical_url(url: str = "url") -> Column:

@@ -7,6 +7,8 @@ schemas and written as JSON with sorted keys.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,35 +24,52 @@ JSON_TYPES = {
     "object": "^OBJECT",
 }
 
-#: Per tool, each parameter's JSON type and whether it is required.
-Schemas = dict[str, dict[str, tuple[str, bool]]]
+#: What a value must be: a JSON type, or a table with ``type`` and, where wanted, ``properties`` (parameters of
+#: an object), ``items`` (the rule for each element of an array) and ``enum`` (the allowed values).
+Rule = str | dict
+#: Per parameter its rule and whether it is required.
+Parameters = dict[str, tuple[Rule, bool]]
+#: Per tool its parameters.
+Schemas = dict[str, Parameters]
+
+
+def _field_errors(value: Column, parameters: Parameters, prefix: str = "") -> Column:
+    """What is wrong with the fields of an object, a variant."""
+    fields = F.map_keys(F.from_json(F.to_json(value), "map<string,string>"))
+    found = []
+    for name, (rule, required) in parameters.items():
+        missing = F.array(F.lit(f"missing {prefix}{name}")) if required else F.array().cast("array<string>")
+        errors = _value_errors(F.variant_get(value, f"$['{name}']", "variant"), rule, f"{prefix}{name}")
+        found.append(F.when(F.array_contains(fields, name), errors).otherwise(missing))
+    names = F.array(*map(F.lit, parameters)).cast("array<string>")
+    unknown = F.transform(F.array_except(fields, names), lambda field: F.concat(F.lit(f"unknown {prefix}"), field))
+    return F.concat(*found, unknown)
+
+
+def _value_errors(value: Column, rule: Rule, name: str) -> Column:
+    """What is wrong with a value, at any depth; each kind of error is listed once."""
+    rule = {"type": rule} if isinstance(rule, str) else rule
+    found = [F.array().cast("array<string>")]
+    if "enum" in rule:
+        allowed = F.to_json(value).isin([json.dumps(v, ensure_ascii=False, separators=(",", ":")) for v in rule["enum"]])
+        found.append(F.when(allowed, found[0]).otherwise(F.array(F.lit(f"{name} is not allowed"))))
+    if "properties" in rule:
+        found.append(_field_errors(value, rule["properties"], f"{name}."))
+    if "items" in rule:
+        elements = F.try_variant_get(value, "$", "array<variant>")
+        found.append(F.array_distinct(F.flatten(F.transform(elements, lambda element: _value_errors(element, rule["items"], f"{name}[]")))))
+    is_kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID")).rlike(JSON_TYPES[rule["type"]])
+    return F.when(is_kind, F.concat(*found)).otherwise(F.array(F.lit(f"{name} is no {rule['type']}")))
 
 
 def argument_errors(schemas: Schemas, name: str = "name", arguments: str = "arguments") -> Column:
     """An array of what is wrong with a call; empty if nothing is. ``arguments`` is a variant."""
-    fields = F.map_keys(F.from_json(F.to_json(arguments), "map<string,string>"))
-    known = F.lit(False)
-    errors = F.array().cast("array<string>")
+    errors = F.when(F.lit(False), F.array().cast("array<string>"))
+    is_object = F.coalesce(F.schema_of_variant(arguments).startswith("OBJECT"), F.lit(False))
     for tool, parameters in schemas.items():
-        wrong = [
-            F.when(~F.array_contains(fields, parameter), F.lit(f"missing {parameter}") if required else None).when(
-                ~F.coalesce(F.schema_of_variant(F.variant_get(arguments, f"$['{parameter}']", "variant")), F.lit("VOID")).rlike(
-                    JSON_TYPES[kind]
-                ),
-                F.lit(f"{parameter} is no {kind}"),
-            )
-            for parameter, (kind, required) in parameters.items()
-        ]
-        names = F.array(*map(F.lit, parameters)).cast("array<string>")
-        extra = F.transform(F.array_except(fields, names), lambda field: F.concat(F.lit("unknown "), field))
-        errors = F.when(F.col(name) == tool, F.concat(F.array_compact(F.array(*wrong).cast("array<string>")), extra)).otherwise(errors)
-        known = known | (F.col(name) == tool)
-    not_object = F.coalesce(~F.schema_of_variant(arguments).startswith("OBJECT"), F.lit(True))
-    return (
-        F.when(~F.coalesce(known, F.lit(False)), F.array(F.lit("unknown tool")))
-        .when(not_object, F.array(F.lit("arguments are no object")))
-        .otherwise(errors)
-    )
+        found = F.when(is_object, _field_errors(F.col(arguments), parameters)).otherwise(F.array(F.lit("arguments are no object")))
+        errors = errors.when(F.col(name) == tool, found)
+    return errors.otherwise(F.array(F.lit("unknown tool")))
 
 
 def call_steps(calls: DataFrame) -> DataFrame:
@@ -58,29 +77,43 @@ def call_steps(calls: DataFrame) -> DataFrame:
 
     ``calls`` has ``conv_id, turn, call_id`` and ``waits_for`` (ids of calls in the same
     conversation). Returns ``conv_id, call_id, step``; calls that wait for each other in a
-    circle, for a later turn or for an unknown call are left out. Only waits within a turn need
-    steps, as turns are in order already, so the rounds are few.
+    circle, for a later turn or for an unknown call are left out.
+
+    A call's step is at least ``more`` above that of ``first_id``, or at least ``more`` where
+    that is null. In each round, what a call waits for is replaced by what that in turn waits
+    for, if it is one call at most. So chains get shorter by half, and a chain takes as many
+    rounds as the logarithm of its length. Only calls that wait for several others, which do
+    so too, take a round per link.
     """
+    key = ["conv_id", "call_id"]
     waits = calls.select("conv_id", "turn", "call_id", F.explode(F.array_distinct("waits_for")).alias("first_id"))
     targets = calls.select("conv_id", F.col("turn").alias("first_turn"), F.col("call_id").alias("first_id"))
     edges = waits.join(targets, ["conv_id", "first_id"], "left")
-    blocked = edges.where("first_turn is null or first_turn > turn").select("conv_id", "call_id").distinct()
-    edges = save(edges.where("first_turn = turn").select("conv_id", "call_id", "first_id"), "waits")
-    free = calls.select("conv_id", "call_id").join(blocked, ["conv_id", "call_id"], "left_anti")
-    done = save(free.join(edges, ["conv_id", "call_id"], "left_anti").withColumn("step", F.lit(0)), "steps")
-    waiting = save(free.join(edges, ["conv_id", "call_id"], "left_semi"), "steps")
-    n_waiting = waiting.count()
-    while n_waiting:
-        firsts = done.select("conv_id", F.col("call_id").alias("first_id"), "step")
-        state = edges.join(waiting, ["conv_id", "call_id"]).join(firsts, ["conv_id", "first_id"], "left")
-        ready = state.groupBy("conv_id", "call_id").agg((F.max("step") + 1).alias("step"), F.every(F.col("step").isNotNull()).alias("ready"))
-        ready = save(ready.where("ready").drop("ready"), "steps")
-        done = done.unionByName(ready)
-        waiting = save(waiting.join(ready, ["conv_id", "call_id"], "left_anti"), "steps")
-        before, n_waiting = n_waiting, waiting.count()
-        if n_waiting == before:
-            break
-    return done
+    blocked = edges.where("first_turn is null or first_turn > turn").select(*key).distinct()
+    free = calls.select(*key, F.lit(None).cast("string").alias("first_id"), F.lit(0).alias("more"))
+    bounds = free.unionByName(edges.where("first_turn = turn").select(*key, "first_id", F.lit(1).alias("more")))
+    bounds = save(bounds.join(blocked, key, "left_anti"), "steps")
+    is_open, n_done = F.col("first_id").isNotNull(), -1
+    while True:
+        by_call = bounds.groupBy(*key).agg(
+            F.count("first_id").alias("n_open"), F.max(F.when(~is_open, F.col("more"))).alias("least"),
+            F.max("first_id").alias("next_id"), F.max(F.when(is_open, F.col("more"))).alias("next_more"),
+        )
+        counts = by_call.agg(F.count("*").alias("calls"), F.count_if(F.col("n_open") == 0).alias("done")).first()
+        if counts.done in (counts.calls, n_done):
+            return by_call.where("n_open = 0").select(*key, F.col("least").alias("step"))
+        n_done = counts.done
+        simple = by_call.where("n_open <= 1").withColumnRenamed("call_id", "first_id").drop("n_open")
+        bound = lambda first, more: F.struct(first.alias("first_id"), more.alias("more"))
+        replaced = F.array(
+            bound(F.lit(None).cast("string"), F.col("more") + F.col("least")),
+            F.when(F.col("next_id").isNotNull(), bound(F.col("next_id"), F.col("more") + F.col("next_more"))),
+        )
+        same = F.array(bound(F.col("first_id"), F.col("more")))
+        opened = bounds.where(is_open).join(simple, ["conv_id", "first_id"], "left")
+        opened = opened.select(*key, F.explode(F.array_compact(F.when(F.col("least").isNull(), same).otherwise(replaced))).alias("b"))
+        merged = bounds.where(~is_open).unionByName(opened.select(*key, "b.first_id", "b.more"))
+        bounds = save(merged.groupBy(*key, "first_id").agg(F.max("more").alias("more")), "steps")
 
 
 def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, schemas: Schemas) -> DataFrame:

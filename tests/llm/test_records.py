@@ -9,7 +9,8 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from binforge.llm.revisits import canonical_url, resolve_revisits
-from binforge.llm.tool_calls import format_chats
+from binforge.llm import tool_calls
+from binforge.llm.tool_calls import argument_errors, call_steps, format_chats
 
 RECORD = (
     "record_id string, url string, captured_at timestamp, kind string, digest string, etag string, last_modified string,"
@@ -130,3 +131,52 @@ def test_calls_that_cannot_be_ordered_or_linked(chat):
     assert json.loads(lines[1, "e", 2].json)["content"] == "y"
     assert lines[1, None, 2].status == "orphan"
     assert chat([], []) == {}
+
+
+def plain_steps(waits: dict[str, list[str]]) -> dict[str, int]:
+    steps: dict[str, int] = {}
+    while ready := [c for c in waits if c not in steps and all(w in steps for w in waits[c])]:
+        steps |= {c: max((steps[w] + 1 for w in waits[c]), default=0) for c in ready}
+    return steps
+
+
+def test_long_chains_take_few_rounds_and_equal_a_plain_sort(spark, monkeypatch):
+    rng, rounds = random.Random(6), []
+    chain = {f"c{i}": [f"c{i - 1}"] if i else [] for i in range(1000)}
+    tangle = {f"t{i}": sorted({f"t{rng.randrange(i)}" for _ in range(rng.randrange(4))}) if i else [] for i in range(60)}
+    circle = {f"o{i}": [f"o{(i + 1) % 5}"] for i in range(5)} | {"after": ["o1", "t1"], "side": ["c999", "t59"]}
+    waits = chain | tangle | circle
+    frame = spark.createDataFrame([(1, 1, call, found) for call, found in waits.items()], "conv_id int, turn int, call_id string, waits_for array<string>")
+    save = tool_calls.save
+    monkeypatch.setattr(tool_calls, "save", lambda df, name: rounds.append(name) or save(df, name))
+    assert {row.call_id: row.step for row in call_steps(frame).collect()} == plain_steps(waits)
+    assert len(rounds) < 20
+
+
+NESTED = {
+    "book": {
+        "seats": ({"type": "array", "items": {"type": "object", "properties": {"row": ("integer", True), "side": ({"type": "string", "enum": ["left", "é"]}, False)}}}, True),
+        "days": ({"type": "array", "items": "integer"}, False),
+    }
+}
+
+
+@pytest.mark.parametrize(
+    ("arguments", "errors"),
+    [
+        ('{"seats": [{"row": 1, "side": "é"}, {"row": 2}], "days": []}', []),
+        ('{"seats": []}', []),
+        ('{"seats": [{"row": "1"}, {"side": "up"}, {"side": "up", "row": 3}, 4]}', ["missing seats[].row", "seats[] is no object", "seats[].row is no integer", "seats[].side is not allowed"]),
+        ('{"seats": {}, "days": [1, null, "x"]}', ["days[] is no integer", "seats is no array"]),
+        ('{"seats": [{"row": 1, "hat": 2}]}', ["unknown seats[].hat"]),
+    ],
+)
+def test_nested_arguments_are_checked(spark, arguments, errors):
+    row = spark.sql("select 'book' as name, parse_json(:text) as arguments", {"text": arguments}).select(argument_errors(NESTED)).first()
+    assert sorted(row[0]) == errors
+
+
+def test_very_long_arguments_and_results(chat):
+    text = "A made-up answer. " * 50_000
+    lines = chat([(1, 1, "a", "find", json.dumps({"q": text}), None)], [(1, "a", text)])
+    assert json.loads(lines[1, "a", 1].json)["arguments"]["q"] == json.loads(lines[1, "a", 2].json)["content"] == text
