@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from binforge.llm.storage import SPACE, prepare_workers, save
+from binforge.llm.storage import SPACE, prepare_workers, save, split_by_id
 
 
 def text_digest(text: str = "text") -> Column:
@@ -87,7 +87,9 @@ def duplicate_groups(docs: DataFrame, frequent: int = 1000) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame, frequent: int = 1000) -> DataFrame:
     """The documents without exact copies; columns and rows that stay are unchanged."""
-    kept = duplicate_groups(docs, frequent).where("kept").select("doc_id", "digest")
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id", text_digest().alias("digest")).alias("d")
+    groups = save(duplicate_groups(docs, frequent).select("doc_id", "digest", "kept"), "groups")
+    single, others = split_by_id(docs, groups.where("not kept"))
+    rows = others.withColumn("digest", text_digest("doc.text")).alias("d")
     same = F.expr("d.doc_id <=> k.doc_id and d.digest = k.digest")
-    return rows.join(kept.alias("k"), same, "left_semi").dropDuplicates(["doc_id", "digest"]).select("doc.*")
+    chosen = rows.join(groups.where("kept").alias("k"), same, "left_semi").dropDuplicates(["doc_id", "digest"])
+    return single.select("doc.*").unionByName(chosen.select("doc.*"))

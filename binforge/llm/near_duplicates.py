@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from binforge.llm.components import component_roots
-from binforge.llm.storage import prepare_workers, save
+from binforge.llm.storage import prepare_workers, save, split_by_id
 
 BITS = 64
 #: Shingles hashed at a time, so that a very long text needs little memory.
@@ -128,4 +128,6 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """
     groups = near_duplicate_groups(docs, **settings)
     copies = groups.groupBy("doc_id").agg(F.max("component_id").alias("first_id")).where("first_id < doc_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    copies = save(copies.select("doc_id"), "copies")
+    single, others = split_by_id(docs, copies)
+    return single.select("doc.*").unionByName(others.join(copies, "doc_id", "left_anti").select("doc.*"))

@@ -23,36 +23,39 @@ from binforge.llm.vocabulary import word_ids
 BUCKETS = 256
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096, with_ids: bool = False) -> DataFrame:
     """Tokenise the texts and cut what exceeds ``capacity``.
 
     Returns ``doc_id, piece, start, length, ids_crc32`` per piece. The checksum is taken
-    over the ids as little-endian 32-bit integers.
+    over the ids as little-endian 32-bit integers; ``with_ids`` adds the ``ids`` themselves.
     """
     prepare_workers(docs.sparkSession)
     end = np.array([end_id], "<u4").tobytes()
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(tokenizer)
         for batch in batches:
-            rows, values = [], []
+            rows, values, parts = [], [], []
             for row, text in enumerate(batch.column(1)):
                 ids = words.text_ids(text.as_py() or b"") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append(row)
                     values.append((piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                    if with_ids:
+                        parts.append(np.frombuffer(part, "<i4"))
             columns = np.array(values, np.int64).reshape(-1, 4).T
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(columns[0].astype(np.int32))]
-                + [pa.array(column) for column in columns[1:]],
+                + [pa.array(column) for column in columns[1:]]
+                + [pa.array(parts, pa.list_(pa.int32()))] * with_ids,
                 names,
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        cut, f"doc_id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint"
+        cut, f"doc_id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
     )
 
 
@@ -112,16 +115,19 @@ def packing_plan(counts: np.ndarray, capacity: int) -> list[tuple[int, int, int,
     return plan
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096, with_ids: bool = False) -> DataFrame:
     """Pack every document into sequences of at most ``capacity`` tokens.
 
     Takes ``doc_id, text``; other columns are ignored. A document is its token ids and
     ``end_id``; null counts as empty. Returns one row per piece: ``doc_id``, ``piece``,
     ``start`` (ids of the document before it), ``length``, ``ids_crc32``, ``sequence_id``
     and ``offset`` in the sequence. Repeated rows are packed as often as they occur.
+
+    ``with_ids`` adds the token ``ids`` of each piece: a sequence is the ids of its pieces in
+    order of ``offset``.
     """
     spark = docs.sparkSession
-    pieces = save(token_pieces(docs, tokenizer, end_id, capacity), "pieces")
+    pieces = save(token_pieces(docs, tokenizer, end_id, capacity, with_ids), "pieces")
     bucket = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(BUCKETS))
     pieces = pieces.withColumn("bucket", bucket)
     groups = save(pieces.groupBy("length", "bucket").agg(F.count("*").alias("n")), "lengths")
@@ -142,5 +148,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: i
     return numbered.join(F.broadcast(plan), place).select(
         "doc_id", "piece", "start", "length", "ids_crc32",
         (F.col("sequence") + F.floor(nth / F.col("per_sequence"))).alias("sequence_id"),
-        (F.col("place") + nth % F.col("per_sequence") * F.col("length")).alias("offset"),
+        (F.col("place") + nth % F.col("per_sequence") * F.col("length")).alias("offset"), *["ids"] * with_ids,
     )

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from binforge.session import shared_dir, ship_library
 
@@ -13,6 +14,12 @@ from binforge.session import shared_dir, ship_library
 SPACE = r"\x20\x09-\x0D"
 
 
+#: Folders that :func:`save` has made in this process and that are still there.
+_SAVED: list[str] = []
+#: Bits of the filter in :func:`split_by_id`; at most one row of it for 64 of them is broadcast.
+FILTER_BITS = 26
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Make Python workers ready for texts: the library is there, and a batch stays small.
 
@@ -29,10 +36,43 @@ def save(df: DataFrame, name: str) -> DataFrame:
     never repeats the work above it. Each call uses a new folder.
     """
     path = f"{shared_dir(df.sparkSession)}/binforge/work/{name}-{uuid.uuid4().hex}"
+    _SAVED.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_tables() -> list[str]:
+    """The folders of all tables saved so far by this process."""
+    return list(_SAVED)
+
+
+def discard(spark: SparkSession, folders: list[str]) -> None:
+    """Delete tables that :func:`save` has made in this process; all other folders stay."""
+    for path in [path for path in folders if path in _SAVED]:
+        hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+        _SAVED.remove(path)
+
+
+def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``docs`` into rows whose ``doc_id`` is surely not in ``ids``, and the few that may be.
+
+    A filter of fixed size finds the first ones where they lie, so only the others need a
+    join. Rows without an id are among the others. Each row is a struct ``doc`` with its ``doc_id``.
+    """
+
+    def slot(column: str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(column).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+        return F.shiftright(hashed, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(F.lit(63)).cast("int"))
+
+    word, bit = slot("doc_id")
+    bits = ids.where("doc_id is not null").groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", word.alias("word"), bit.alias("bit"))
+    marked = rows.join(F.broadcast(save(bits, "filter")), "word", "left")
+    maybe = F.col("doc_id").isNull() | (F.coalesce("bits", F.lit(0)).bitwiseAND(F.col("bit")) != 0)
+    return marked.where(~maybe).select("doc", "doc_id"), marked.where(maybe).select("doc", "doc_id")
+
+
 def read_corpus(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """``columns`` of the corpus table ``name`` in ``data_dir``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns)
