@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from binforge.llm import exact_duplicates, mixing, near_duplicates, packing, quality_classifier
 from binforge.llm.jobs import held_out, tokenizer_file
-from binforge.llm.storage import read_corpus, save
+from binforge.llm.storage import discard, read_corpus, save, saved_tables
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every document its place in a training sequence."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Give the tokens of every document their place in a training sequence."""
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
@@ -50,8 +50,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the table ``documents`` in ``data_dir``."""
+    """All stages over the table ``documents`` in ``data_dir``.
+
+    Tables that only served to make a stage's result are deleted once that is saved.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    before = saved_tables()
     for name, stage in STAGES:
         docs = save(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        discard(spark, [folder for folder in saved_tables()[:-1] if folder not in before])
     return docs
