@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from binforge.operators.ordering import positions_by_range
 from binforge.session import ship_library
 
 MARKER = "#" * 36
@@ -174,7 +175,5 @@ def merge_curated(curated: DataFrame, names: DataFrame) -> DataFrame:
     merged = head.unionByName(tail)
     first = merged.groupBy("line").agg(F.min(F.struct("section", "pos")).alias("first"))
     ordered = first.select("line", "first.section", "first.pos")
-    # The merged list is the curated head plus at most k names per category: small and
-    # bounded, so numbering it in one ordered window is cheap.
-    w = Window.orderBy("section", "pos", "line")
-    return ordered.select(F.row_number().over(w).cast("int").alias("line_no"), "line")
+    numbered = positions_by_range(ordered, ["section", "pos", "line"], "_at")
+    return numbered.select((F.col("_at") + 1).cast("int").alias("line_no"), "line")

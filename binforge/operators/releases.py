@@ -85,14 +85,16 @@ def expected_asset(tag: Column, asset: Column) -> Column:
 
 
 def odd_release_assets(release_assets: DataFrame) -> DataFrame:
-    """Unexpected asset names, and tags whose asset list is empty (asset and size NULL)."""
+    """Unexpected asset names, and tags whose asset list is empty (asset and size NULL).
+
+    A name that a tag lists more than once gives one row, with the largest size.
+    """
     rows = release_assets.select("tag", F.size("assets").alias("_n"), F.explode_outer("assets").alias("a")).select(
         "tag", F.col("a.name").alias("asset"), F.col("a.size").alias("size"), "_n"
     )
     empty = (F.col("_n") == 0)
-    return rows.filter(empty | ~expected_asset(F.col("tag"), F.col("asset"))).select(
-        "tag", F.when(~empty, F.col("asset")).alias("asset"), F.when(~empty, F.col("size")).alias("size")
-    )
+    odd = rows.filter(empty | ~expected_asset(F.col("tag"), F.col("asset")))
+    return odd.groupBy("tag", "asset").agg(F.max("size").alias("size"))
 
 
 def release_asset_inventory(release_assets: DataFrame, targets: DataFrame) -> DataFrame:

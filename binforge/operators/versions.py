@@ -100,13 +100,13 @@ def build_features(latest_with_features: DataFrame) -> DataFrame:
 
 
 def line_features(index: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Features map of the earliest index line of each wanted (name, vers).
+    """Features map of the earliest line of each wanted (name, vers) that is not yanked.
 
     ``wanted`` must be small (it is broadcast): the planner passes its picks, at most
     the build budget.
     """
     keys = F.broadcast(wanted.select("name", "vers").distinct())
-    lines = index.select("name", "vers", "seq", "features").join(keys, ["name", "vers"], "left_semi")
+    lines = index.where("not yanked").select("name", "vers", "seq", "features").join(keys, ["name", "vers"], "left_semi")
     return lines.groupBy("name", "vers").agg(F.min_by("features", "seq").alias("features"))
 
 

@@ -126,7 +126,7 @@ def next_builds(
     # The picks are at most the budget; cutting their lineage here lets the feature
     # lookup reuse them without planning the whole backlog a second time.
     picks = ops.fair_sample(eligible, chosen_budget, seed, max_pos).checkpoint(eager=True)
-    index = Tables(spark, data_dir).version_index(["name", "vers", "seq", "features"])
+    index = Tables(spark, data_dir).version_index(["name", "vers", "seq", "features", "yanked"])
     feats = vops.line_features(index, picks.select(F.col("crate").alias("name"), "vers"))
     with_feats = picks.join(
         F.broadcast(feats.withColumnRenamed("name", "crate")), ["crate", "vers"], "left"

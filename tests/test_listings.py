@@ -39,3 +39,15 @@ def test_merge_keeps_the_first_occurrence(spark):
     names = spark.createDataFrame([("zeta",), ("dup",), ("alpha",), ("zeta",)], "package string")
     got = [r.line for r in ops.merge_curated(curated, names).orderBy("line_no").collect()]
     assert got == ["# head", "keep", "dup", ops.MARKER, "alpha", "zeta"]
+
+
+def test_merged_list_is_numbered_in_text_order_by_many_tasks(spark):
+    head = [(i, f"head {i}") for i in range(50, 0, -1)] + [(60, ops.MARKER), (61, "dropped")]
+    names = [(f"n{i * 7919 % 3000:04}",) for i in range(3000)] + [("head 7",)]
+    curated = spark.createDataFrame(head, "line_no bigint, line string")
+    merged = ops.merge_curated(curated, spark.createDataFrame(names, "package string").repartition(9))
+    lines = [row.line for row in merged.orderBy("line_no").collect()]
+    assert lines == [f"head {i}" for i in range(1, 51)] + [ops.MARKER] + [f"n{i:04}" for i in range(3000)]
+    assert [row.line_no for row in merged.orderBy("line_no").collect()] == list(range(1, len(lines) + 1))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
