@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from binforge.llm.storage import prepare_workers, save
-from binforge.llm.vocabulary import word_ids
+from binforge.llm.vocabulary import REMEMBERED, word_ids
 
 #: Groups into which documents of one length are dealt, so that no task numbers them all.
 BUCKETS = 256
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096, with_ids: bool = False) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096, with_ids: bool = False, remembered: int = REMEMBERED
+) -> DataFrame:
     """Tokenise the texts and cut what exceeds ``capacity``.
 
     Returns ``doc_id, piece, start, length, ids_crc32`` per piece. The checksum is taken
@@ -34,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(tokenizer)
+        words = word_ids(tokenizer, remembered)
         for batch in batches:
             rows, values, parts = [], [], []
             for row, text in enumerate(batch.column(1)):
@@ -115,7 +117,9 @@ def packing_plan(counts: np.ndarray, capacity: int) -> list[tuple[int, int, int,
     return plan
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096, with_ids: bool = False) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 4096, with_ids: bool = False, remembered: int = REMEMBERED
+) -> DataFrame:
     """Pack every document into sequences of at most ``capacity`` tokens.
 
     Takes ``doc_id, text``; other columns are ignored. A document is its token ids and
@@ -124,10 +128,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: i
     and ``offset`` in the sequence. Repeated rows are packed as often as they occur.
 
     ``with_ids`` adds the token ``ids`` of each piece: a sequence is the ids of its pieces in
-    order of ``offset``.
+    order of ``offset``. Each Python worker keeps the ids of up to ``remembered`` words, about
+    150 bytes each; fewer take less memory and more time.
     """
     spark = docs.sparkSession
-    pieces = save(token_pieces(docs, tokenizer, end_id, capacity, with_ids), "pieces")
+    pieces = save(token_pieces(docs, tokenizer, end_id, capacity, with_ids, remembered), "pieces")
     bucket = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(BUCKETS))
     pieces = pieces.withColumn("bucket", bucket)
     groups = save(pieces.groupBy("length", "bucket").agg(F.count("*").alias("n")), "lengths")

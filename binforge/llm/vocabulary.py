@@ -42,8 +42,9 @@ class WordIds(dict):
     space and split letters from punctuation, the ids of a text are those of its words.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         super().__init__()
+        self.remembered = remembered
         self.tokenizer = load_tokenizer(path)
         self.model = self.tokenizer.model
         self.pieces: dict[str, bytes] = {"": b""}
@@ -56,7 +57,7 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.remembered:
             self.clear()
         text = word.decode(errors="replace")
         if plain := _PLAIN.fullmatch(text):
@@ -68,7 +69,7 @@ class WordIds(dict):
 
     def _piece(self, piece: str) -> bytes:
         if piece not in self.pieces:
-            if len(self.pieces) >= REMEMBERED:
+            if len(self.pieces) >= self.remembered:
                 self.pieces = {"": b""}
             self.pieces[piece] = self._packed([token.id for token in self.model.tokenize(byte_symbols(piece))])
         return self.pieces[piece]
@@ -79,6 +80,6 @@ class WordIds(dict):
 
 
 @cache
-def word_ids(path: str) -> WordIds:
+def word_ids(path: str, remembered: int = REMEMBERED) -> WordIds:
     """One memory per Python process, so that words are remembered from task to task."""
-    return WordIds(path)
+    return WordIds(path, remembered)
