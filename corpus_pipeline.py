@@ -36,8 +36,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give the tokens of every document their place in a training sequence."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), with_ids=True)
+    """Give the tokens of every document their place in a training sequence.
+
+    The Python workers still hold memory from earlier stages, so they remember fewer words.
+    """
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), with_ids=True, remembered=200_000)
 
 
 STAGES = [
