@@ -4,6 +4,7 @@
     python -m binforge run popular_packages --data /path/to/tables [--out /path/to/result] [--show 20]
     python -m binforge run next_builds --data D --param as_of=2026-12-24 --param "targets=['aarch64-apple-darwin']"
     python -m binforge convert --out /path/to/tables [--dump D] [--index-mirror M] [--runs R --logs L] [--releases S]
+        [--ledger F] [--pages P] [--manifests I] [--curated C]
 
 Results are written as Parquet with ``--out``, or shown with ``--show``. The session's
 ``spark.checkpoint.dir`` (set with ``--conf`` or by spark-submit) is where jobs keep
@@ -57,6 +58,9 @@ def main(argv: list[str] | None = None) -> int:
     conv.add_argument("--logs", help="folder of <run_id>.log files")
     conv.add_argument("--releases", help="folder of <tag>.json release documents")
     conv.add_argument("--ledger", help="failure ledger: a folder per target with a text file per day")
+    conv.add_argument("--pages", help="listing pages: a folder per category with an .html file per page")
+    conv.add_argument("--manifests", help="install manifests: <package>/<version>/<target>.json")
+    conv.add_argument("--curated", help="text file of the curated list")
     conv.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -75,6 +79,12 @@ def main(argv: list[str] | None = None) -> int:
             written += convert.convert_release_documents(spark, args.releases, args.out)
         if args.ledger:
             written += convert.convert_failure_ledger(spark, args.ledger, args.out)
+        if args.pages:
+            written += convert.convert_listing_pages(spark, args.pages, args.out)
+        if args.manifests:
+            written += convert.convert_install_manifests(spark, args.manifests, args.out)
+        if args.curated:
+            written += convert.convert_curated_list(spark, args.curated, args.out)
         for path in written:
             print(path)
         return 0

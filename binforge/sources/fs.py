@@ -68,6 +68,7 @@ class DataFile(NamedTuple):
 
     path: str
     version: str
+    size: int
 
 
 def plain_path(path: str) -> str:
@@ -83,7 +84,7 @@ def data_files(spark: SparkSession, path: str) -> list[DataFile]:
         relative = address.toString()[len(qualified(spark, path)) :]
         if not any(part[:1] in ("_", ".") for part in relative.split("/")):
             name = plain_path(address.toUri().toString())
-            found.append(DataFile(address.toString(), f"{name}|{status.getLen()}|{status.getModificationTime()}"))
+            found.append(DataFile(address.toString(), f"{name}|{status.getLen()}|{status.getModificationTime()}", status.getLen()))
     return sorted(found)
 
 

@@ -11,9 +11,9 @@
   ``{"assets": [{"name", "size", "createdAt"}, ...]}``.
 
 Every reader fixes its schema up front and binds columns by name. Line order inside a
-file carries meaning (index ``seq``, log ``line_no``, listing ``run_pos``), so files
-whose order matters are read whole and numbered with ``posexplode``; each such file
-must fit in one task, which holds for one package's index file or one run's log.
+file carries meaning (index ``seq``, log ``line_no``, listing ``run_pos``). Index files and
+listings are read whole and numbered with ``posexplode``, so each must fit in one task. A
+log may be of any size; its blocks are read and numbered side by side.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from binforge.sources.fs import exists as _exists
 from binforge.sources.fs import matches as _matches
+from binforge.sources.lines import numbered_lines
 from binforge.sources.tables import TABLE_COLUMNS, MissingInputError
 
 # Dump file name -> table name used by the jobs.
@@ -118,17 +119,12 @@ def scan_build_logs(spark: SparkSession, root: str) -> DataFrame:
 
     Fields past the third are dropped and a missing field is NULL; quotes are plain text.
     """
-    files = (
-        spark.read.option("pathGlobFilter", "*.log")
-        .text(root, wholetext=True)
-        .withColumn("_file", F.input_file_name())
-    )
-    lines = _numbered_lines(files, "line_no", start=1)
+    lines = numbered_lines(spark, root, "*.log")
     fields = F.split(F.col("line"), "\t")
-    run_id = F.regexp_extract(F.col("_file"), r"([^/]+)\.log$", 1).try_cast("bigint")
+    run_id = F.regexp_extract(F.col("file"), r"([^/]+)\.log$", 1).try_cast("bigint")
     return lines.select(
         run_id.alias("run_id"),
-        "line_no",
+        F.col("line_no").cast("int"),
         F.get(fields, 0).alias("job"),
         F.get(fields, 1).alias("step"),
         F.get(fields, 2).alias("timestamp_and_message"),

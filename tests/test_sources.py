@@ -228,3 +228,42 @@ def test_failure_report_writes_unexplained_runs_alongside(spark, sf0001, out_dir
     root = os.path.join(out_dir, "failure_report")
     written = spark.read.parquet(os.path.join(root, os.listdir(root)[0], "runs_without_diagnostics"))
     assert spark_rows(written) == spark_rows(ci.runs_without_diagnostics(spark, sf0001))
+
+
+def test_lines_of_a_file_read_by_many_tasks_keep_their_numbers(spark, out_dir):
+    """Made-up lines of odd lengths, in blocks much smaller than the file."""
+    from binforge.sources.lines import numbered_lines
+
+    lines = [f"{i}" + "é\r" * (i * 7 % 50) for i in range(5000)] + ["", "", "last"]
+    for name in ("1.log", "2.log"):
+        with open(os.path.join(out_dir, name), "w", encoding="utf-8", newline="") as handle:
+            handle.write("\n".join(lines) + ("\n" if name == "1.log" else ""))
+    open(os.path.join(out_dir, "3.log"), "w").close()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        found = numbered_lines(spark, out_dir, "*.log")
+        assert found.rdd.getNumPartitions() > 2
+        rows = {(row.file[-5], row.line_no): row.line for row in found.collect()}
+        assert raw.scan_build_logs(spark, out_dir).count() == 2 * len(lines)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows == {(file, number): line for file in "12" for number, line in enumerate(lines, 1)}
+
+
+def test_collected_files_keep_any_name_and_content(spark, out_dir):
+    """Names and contents are made up."""
+    from pyspark.sql import functions as F
+
+    from binforge.sources import collected
+
+    names = ["a/b", ".hidden", "_x", "", "é %7E~*+ ?", "..", "a.json", "x=1"]
+    encoded = {r.n: r.p for r in spark.createDataFrame([(n,) for n in names], "n string").select("n", collected.path_name(F.col("n")).alias("p")).collect()}
+    for i, name in enumerate(names):
+        for kind, path in (("pages", f"{encoded[name]}/{i}.html"), ("manifests", f"{encoded[name]}/{encoded[names[-i]]}/{encoded[name]}.json")):
+            os.makedirs(os.path.dirname(os.path.join(out_dir, kind, path)), exist_ok=True)
+            with open(os.path.join(out_dir, kind, path), "w", encoding="utf-8", newline="") as handle:
+                handle.write(f"{{\r\n{name}" * (i % 3))
+    pages = {tuple(r) for r in collected.scan_listing_pages(spark, f"{out_dir}/pages").collect()}
+    assert pages == {(name, i, f"{{\r\n{name}" * (i % 3)) for i, name in enumerate(names)}
+    manifests = {tuple(r) for r in collected.scan_install_manifests(spark, f"{out_dir}/manifests").collect()}
+    assert manifests == {(name, names[-i], name, f"{{\r\n{name}" * (i % 3)) for i, name in enumerate(names)}
