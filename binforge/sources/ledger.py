@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from binforge.session import shared_dir
 from binforge.sources.fs import exists
 
 
@@ -36,16 +37,26 @@ def scan_failure_ledger(spark: SparkSession, root: str) -> DataFrame:
 LEDGER_SCHEMA = "run_id bigint, job string, line string, target string, day string"
 
 
+def stored_failures(spark: SparkSession, path: str, days: list[str]) -> DataFrame:
+    """The ledger's failures of some days and those without a day; no other folder is read."""
+    day = F.col("day")
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path).filter(day.isin(days) | day.isNull())
+
+
 def append_ledger_rows(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Add failed builds to the ledger at ``path`` and return the stored lines of ``rows``.
 
     ``rows`` has ``run_id, job, target, day, line``. A build is known by its run, job and
-    package, so recording it again adds nothing.
+    package, so recording it again adds nothing. A run keeps its day, so only the days of
+    ``rows`` are looked up, however long the ledger's history is.
     """
     build = ["run_id", "job", "line"]
+    # Reading the logs takes longest, so the failures are found once and saved.
+    shared_dir(spark)
+    rows = rows.select(*build, "target", "day").checkpoint()
+    days = [row.day for row in rows.select("day").distinct().collect() if row.day is not None]
     new = rows
     if exists(spark, path):
-        new = rows.join(spark.read.schema(LEDGER_SCHEMA).parquet(path), build, "left_anti")
-    new.select(*build, "target", "day").write.mode("append").partitionBy("target", "day").parquet(path)
-    stored = spark.read.schema(LEDGER_SCHEMA).parquet(path)
-    return stored.join(rows.select(*build), build, "left_semi").select("target", "day", "line")
+        new = rows.join(stored_failures(spark, path, days), build, "left_anti")
+    new.write.mode("append").partitionBy("target", "day").parquet(path)
+    return stored_failures(spark, path, days).join(rows.select(*build), build, "left_semi").select("target", "day", "line")

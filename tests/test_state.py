@@ -14,6 +14,7 @@ import pytest
 
 from binforge.__main__ import parameter
 from binforge.plans import backlog, ci, ingest, installs, ledger, listings, releases
+from binforge.sources.ledger import append_ledger_rows
 from binforge.sources.materialize import materialize
 from binforge.sources.tables import read_table
 from binforge.streaming.jobs import current_state, upsert_into
@@ -58,6 +59,26 @@ def test_failures_are_recorded_once(spark, sf0001, out_dir):
     assert spark.read.parquet(path).count() == stored == len(first)
 
 
+def test_recording_failures_reads_only_their_days(spark, out_dir):
+    path = os.path.join(out_dir, "ledger")
+    failures = lambda *rows: spark.createDataFrame(rows, "run_id bigint, job string, target string, day string, line string")
+    old = [(n, "j", "t", f"26-10-{n:02d}", "a") for n in range(1, 20)]
+    assert append_ledger_rows(spark, failures(*old), path).count() == 19
+    batch = [(19, "j", "t", "26-10-19", "a"), (20, "j", "t", "26-10-19", "a"), (21, "j", "u", None, "b")]
+    for _ in range(2):
+        added = append_ledger_rows(spark, failures(*batch), path)
+        assert sorted(map(tuple, added.collect()), key=str) == [("t", "26-10-19", "a"), ("t", "26-10-19", "a"), ("u", None, "b")]
+    assert spark.read.parquet(path).count() == 21
+    # A damaged file of another day goes unnoticed, as nothing opens it.
+    folder = os.path.join(path, "target=t", "day=26-10-01")
+    for name in os.listdir(folder):
+        if name.endswith(".parquet"):
+            with open(os.path.join(folder, name), "wb") as handle:
+                handle.write(b"made-up damage for this test")
+    assert append_ledger_rows(spark, failures(*batch), path).count() == 3
+    assert append_ledger_rows(spark, failures(), path).count() == 0
+
+
 def test_reports_are_ingested_once_per_file(spark, out_dir):
     reports = frame(spark, "install_reports", [(None, "crate=a&status=start"), (None, "crate=b")]).coalesce(1)
     path = os.path.join(out_dir, "install_reports.parquet")
