@@ -48,6 +48,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "stale_binaries_by_target": releases.stale_binaries_by_target,
     "request_fulfilment": archives.request_fulfilment,
     "archive_usage": archives.archive_usage,
+    "failing_archives": archives.failing_archives,
+    "binary_catalogue": archives.binary_catalogue,
+    "capacity_replay": archives.capacity_replay,
+    "repair_worklist": archives.repair_worklist,
     "latest_version_mismatch": audits.latest_version_mismatch,
     "installed_binary_audit": audits.installed_binary_audit,
     "curated_list_review": audits.curated_list_review,

@@ -41,6 +41,17 @@ def _no_strings(items: Column) -> Column:
     return items.isNull() | F.exists(items, lambda item: F.coalesce(F.schema_of_variant(item) != "STRING", F.lit(True)))
 
 
+def installed_names(manifests: DataFrame) -> DataFrame:
+    """The files that each build installed, as its manifest names them; NULL for a bad manifest."""
+    installs = F.try_variant_get(parse_document(F.col("manifest")), "$.installs", "variant")
+    entries = F.when(F.schema_of_variant(installs).startswith("OBJECT"), installs.cast("map<string,variant>"))
+    own = F.map_values(F.map_filter(entries, lambda name, _: name.startswith(F.concat(F.col("package"), F.lit(" ")))))
+    lists = F.transform(own, lambda entry: F.try_variant_get(entry, "$.bins", "array<variant>"))
+    bad = F.col("lists").isNull() | F.exists("lists", _no_strings)
+    names = F.transform(F.flatten("lists"), lambda item: item.cast("string"))
+    return manifests.withColumn("lists", lists).select("package", "version", "target", F.when(~bad, names).alias("names"))
+
+
 def installed_binary_audit(manifests: DataFrame, crates: DataFrame, versions: DataFrame) -> DataFrame:
     """Builds that installed no binaries or others than the registry declares, and why.
 
@@ -48,16 +59,11 @@ def installed_binary_audit(manifests: DataFrame, crates: DataFrame, versions: Da
     (the registry declares nothing for it) and ``different``, with the declared binaries
     that are ``missing`` and the undeclared ``extra`` ones.
     """
-    installs = F.try_variant_get(parse_document(F.col("manifest")), "$.installs", "variant")
-    entries = F.when(F.schema_of_variant(installs).startswith("OBJECT"), installs.cast("map<string,variant>"))
-    own = F.map_values(F.map_filter(entries, lambda name, _: name.startswith(F.concat(F.col("package"), F.lit(" ")))))
-    lists = F.transform(own, lambda entry: F.try_variant_get(entry, "$.bins", "array<variant>"))
-    plain = F.transform(F.flatten("lists"), lambda item: item.cast("string"))
     windows = F.col("target").endswith("-pc-windows-msvc")
-    names = F.when(windows, F.transform(plain, lambda name: F.regexp_replace(name, r"\.exe\z", ""))).otherwise(plain)
-    bad = F.col("lists").isNull() | F.exists("lists", _no_strings)
-    builds = manifests.withColumn("lists", lists).select(
-        "package", "version", "target", bad.alias("bad"), F.when(~bad, F.array_distinct(names)).alias("installed")
+    plain = F.transform("names", lambda name: F.regexp_replace(name, r"\.exe\z", ""))
+    builds = installed_names(manifests).select(
+        "package", "version", "target", F.col("names").isNull().alias("bad"),
+        F.array_distinct(F.when(windows, plain).otherwise(F.col("names"))).alias("installed"),
     )
     declared = (
         versions.filter("bin_names is not null")

@@ -52,8 +52,8 @@ def latest_run(spark: SparkSession, folder: str) -> str | None:
     return os.path.join(folder, f"run={max(runs)}") if runs else None
 
 
-def save_run(df: DataFrame, folder: str) -> DataFrame:
+def save_run(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as the result of a new run and return it as read from there."""
     path = new_run(folder)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
