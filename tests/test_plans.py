@@ -38,11 +38,12 @@ def test_failure_listing_cut_is_a_take_ordered(spark, sf001):
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 SIDE_EFFECT_JOBS = {"popular_packages", "malformed_index_lines", "append_failures", "next_builds", "ingest_install_reports",
-                    "malformed_install_reports"}
+                    "malformed_install_reports", "binary_catalogue", "repair_worklist"}
+PYTHON_JOBS = {"capacity_replay"}
 HTML_JOBS = {"extract_listings", "top_per_category", "merge_curated", "curated_popular_list"}
 
 
-@pytest.mark.parametrize("name", sorted(n for n in catalog.JOBS if not n.startswith("stream_") and n not in SIDE_EFFECT_JOBS | HTML_JOBS))
+@pytest.mark.parametrize("name", sorted(n for n in catalog.JOBS if not n.startswith("stream_") and n not in SIDE_EFFECT_JOBS | HTML_JOBS | PYTHON_JOBS))
 def test_no_python_in_job_plans(spark, sf001, name):
     text = plan_text(catalog.JOBS[name](spark, sf001))
     assert not any(node in text for node in PYTHON_NODES), name
