@@ -15,7 +15,7 @@ from binforge.operators import ledger as lops
 from binforge.operators import releases as rops
 from binforge.operators import telemetry as tele
 from binforge.operators import versions as vops
-from binforge.plans.ingest import ingest_install_reports
+from binforge.plans.ingest import period_events
 from binforge.plans.ledger import append_failures, excluded_frame
 from binforge.plans.registry import popular_packages_frame
 from binforge.plans.versions import stable_frame
@@ -35,11 +35,10 @@ def queues_frame(
     as_of: datetime = tele.DEFAULT_AS_OF,
     period: timedelta = tele.DEFAULT_PERIOD,
     minimum_downloads: int = 200_000,
+    from_reports: bool = False,
 ) -> DataFrame:
     """(queue, target, crate, version) after exclusions, before shuffling."""
-    events = tele.events_in_period(
-        Tables(spark, data_dir).install_events(["ts", "crate", "version", "target", "status"]), as_of, period
-    )
+    events = period_events(spark, data_dir, as_of, period, from_reports)
     popular = popular_packages_frame(spark, data_dir, minimum_downloads)
     queues = ops.candidate_queues(ops.request_demand(events), popular)
     return ops.without_excluded(queues, excluded_frame(spark, data_dir))
@@ -51,12 +50,13 @@ def build_queues(
     as_of: datetime = tele.DEFAULT_AS_OF,
     period: timedelta = tele.DEFAULT_PERIOD,
     seed: int | None = None,
+    from_reports: bool = False,
 ) -> DataFrame:
     """The failed, requested and popular queues per target, each in a random order.
 
     Every call draws a new order unless it is given a ``seed``, which repeats one.
     """
-    return ops.shuffle_queues(queues_frame(spark, data_dir, as_of, period), _seed(seed))
+    return ops.shuffle_queues(queues_frame(spark, data_dir, as_of, period, from_reports=from_reports), _seed(seed))
 
 
 def _seed(given: int | None) -> int:
@@ -70,10 +70,14 @@ def _targets(given: list[str] | None) -> list[str]:
 
 
 def queue_sizes(
-    spark: SparkSession, data_dir: str, as_of: datetime = tele.DEFAULT_AS_OF, period: timedelta = tele.DEFAULT_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = tele.DEFAULT_AS_OF,
+    period: timedelta = tele.DEFAULT_PERIOD,
+    from_reports: bool = False,
 ) -> DataFrame:
     """Entries per (queue, target) for all thirty queues."""
-    return ops.queue_sizes(queues_frame(spark, data_dir, as_of, period))
+    return ops.queue_sizes(queues_frame(spark, data_dir, as_of, period, from_reports=from_reports))
 
 
 def _write_orders(spark: SparkSession, orders: DataFrame, path: str) -> DataFrame:
@@ -95,6 +99,7 @@ def next_builds(
     dedupe: bool = False,
     targets: list[str] | None = None,
     out_dir: str | None = None,
+    from_reports: bool = False,
 ) -> DataFrame:
     """Choose the next builds: a budget of unbuilt, non-excluded candidates taken fairly.
 
@@ -105,6 +110,7 @@ def next_builds(
 
     The queues are shuffled anew on every call, so each candidate gets its turn over time;
     a given ``seed`` repeats a choice. ``targets`` limits the plan to some build targets.
+    With ``from_reports`` demand comes from the raw install reports, ingested first.
     """
     seed = _seed(seed)
     wanted = _targets(targets)
@@ -112,7 +118,7 @@ def next_builds(
     spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(max(max_pos + 1, 1001)))
     chosen_budget = budget if budget is not None else ops.DEFAULT_BUDGET_PER_TARGET * len(wanted)
     positioned = ops.shuffle_queues(
-        queues_frame(spark, data_dir, as_of, period).filter(F.col("target").isin(wanted)), seed, max_pos
+        queues_frame(spark, data_dir, as_of, period, from_reports=from_reports).filter(F.col("target").isin(wanted)), seed, max_pos
     )
     if dedupe:
         positioned = positioned.dropDuplicates(["target", "crate", "version"])
@@ -139,7 +145,7 @@ def next_builds(
         ),
         branch,
     )
-    key = result_key(qualified(spark, data_dir), as_of, period, branch, chosen_budget, max_pos, seed, dedupe, *wanted)
+    key = result_key(qualified(spark, data_dir), as_of, period, branch, chosen_budget, max_pos, seed, dedupe, from_reports, *wanted)
     return _write_orders(spark, orders, os.path.join(output_root(spark, out_dir), "dispatch", key))
 
 
@@ -179,7 +185,7 @@ def build_backlog(
     one row per target and resolved version, and the queues that ask for it.
     """
     t = Tables(spark, data_dir)
-    events = tele.events_in_period(ingest_install_reports(spark, data_dir, out_dir), as_of, period)
+    events = period_events(spark, data_dir, as_of, period, from_reports=True, out_dir=out_dir)
     ledger = t.failure_ledger(["target", "day", "line"]).unionByName(append_failures(spark, data_dir, ledger_dir))
     excluded = lops.excluded_packages(lops.ledger_lines(ledger), days, max_failures)
     popular = popular_packages_frame(spark, data_dir, minimum_downloads)

@@ -11,6 +11,7 @@ from binforge.functions.targets import target_of_suffix, targets_frame
 from binforge.operators import releases as ops
 from binforge.operators import telemetry as tele
 from binforge.operators import versions as vops
+from binforge.plans.ingest import period_events
 from binforge.plans.registry import popular_packages_frame
 from binforge.plans.versions import _index, latest_frame, stable_frame
 from binforge.sources.tables import Tables
@@ -114,11 +115,10 @@ def resolved_demand(
     as_of: datetime = tele.DEFAULT_AS_OF,
     period: timedelta = tele.DEFAULT_PERIOD,
     keep: list[str] | None = None,
+    from_reports: bool = False,
 ) -> DataFrame:
     """Per target, requested (crate, version) of the period resolved to an index version."""
-    events = tele.events_in_period(
-        Tables(spark, data_dir).install_events(["ts", "crate", "version", "target", "status"]), as_of, period
-    )
+    events = period_events(spark, data_dir, as_of, period, from_reports)
     requested = tele.requested_versions(events)
     stable = stable_frame(spark, data_dir, keep)
     latest = vops.latest_versions(stable, keep)
@@ -131,15 +131,20 @@ def unbuilt_candidates(
     as_of: datetime = tele.DEFAULT_AS_OF,
     period: timedelta = tele.DEFAULT_PERIOD,
     force: bool = False,
+    from_reports: bool = False,
 ) -> DataFrame:
     """Per target, requested and resolved versions with no archive under their current tag."""
-    resolved = resolved_demand(spark, data_dir, as_of, period).filter(F.col("target").isin(list(ops.TARGETS)))
+    resolved = resolved_demand(spark, data_dir, as_of, period, from_reports=from_reports).filter(F.col("target").isin(list(ops.TARGETS)))
     missing = ops.unbuilt(resolved, _asset_pairs(spark, data_dir), force)
     return missing.select("target", "crate", F.col("version").alias("requested"), "vers")
 
 
 def unserved_demand(
-    spark: SparkSession, data_dir: str, as_of: datetime = tele.DEFAULT_AS_OF, period: timedelta = tele.DEFAULT_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = tele.DEFAULT_AS_OF,
+    period: timedelta = tele.DEFAULT_PERIOD,
+    from_reports: bool = False,
 ) -> DataFrame:
     """Unbuilt requested versions ranked by the events that asked for them in the period.
 
@@ -147,9 +152,7 @@ def unserved_demand(
     aggregation, so a hot package is combined inside each task; only the summary meets
     the resolved candidates.
     """
-    events = tele.events_in_period(
-        Tables(spark, data_dir).install_events(["ts", "crate", "version", "target", "status"]), as_of, period
-    )
+    events = period_events(spark, data_dir, as_of, period, from_reports)
     per_request = events.groupBy("target", "crate", "version").agg(
         F.count(F.lit(1)).alias("events"), F.count_if(F.col("status") == "built-from-source").alias("from_source")
     )

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from binforge.functions.targets import TARGETS
 from binforge.operators import backlog as ops
-from tests.rows import collect_set
+from binforge.plans import backlog, releases
+from tests.rows import collect_set, frame
 
 
 def _eligible(spark, rows):
@@ -81,3 +84,18 @@ def test_bucketed_numbering_equals_one_window(spark):
     w = Window.partitionBy("queue", "target").orderBy("_k", "crate", "version")
     expected = collect_set(keyed.select("queue", "target", "crate", "version", (F.row_number().over(w) - 1).cast("int").alias("pos")))
     assert got == expected
+
+
+def test_every_planner_job_can_take_its_demand_from_raw_reports(spark, out_dir):
+    day, target = datetime(2026, 11, 30, tzinfo=timezone.utc), TARGETS[0]
+    tables = {
+        "version_index": [(name, "1.0.0", "c", False, {}, None, 0) for name in ("stored", "reported")],
+        "install_events": [(day, "stored", None, target, None, "not-found", 1)],
+        "install_reports": [(day, f"crate=reported&target={target}&status=not-found")],
+        "release_assets": [], "failure_ledger": [], "crates": [], "crate_versions": [], "default_versions": [], "crate_downloads": [],
+    }
+    for name, rows in tables.items():
+        frame(spark, name, rows).write.parquet(f"{out_dir}/{name}.parquet")
+    for job in (backlog.build_queues, backlog.next_builds, releases.unbuilt_candidates, releases.unserved_demand):
+        assert {row.crate for row in job(spark, out_dir).collect()} == {"stored"}
+        assert {row.crate for row in job(spark, out_dir, from_reports=True).collect()} == {"reported"}
