@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from binforge.session import ship_library
+
 BUILD = ["target", "crate", "version"]
 #: Tasks of each replay after the first, which has as many as Spark gives it.
 NARROWING = (16, 1)
@@ -62,6 +64,8 @@ def builds_done(demand: DataFrame, last: date, budget: int) -> DataFrame:
         done = list(replay(rows, last, budget))
         yield pd.DataFrame(done, columns=[*BUILD, "done"])
 
+    ship_library(demand.sparkSession)
+
     def step(rows: DataFrame) -> DataFrame:
         ordered = rows.select("day", *BUILD, "requests").sortWithinPartitions("day")
         return ordered.mapInPandas(tasks, "target string, crate string, version string, done date")

@@ -96,7 +96,7 @@ _SHIPPED: set[str] = set()
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
-    Jobs that run Python on executors (the listing parser) need the package there. When
+    Jobs that run Python on executors (the listing parser, the capacity replay) need the package there. When
     it is not installed on the cluster, a zip of it is placed in the shared folder and
     added with ``addPyFile``; doing so twice in one application is a no-op.
     """
