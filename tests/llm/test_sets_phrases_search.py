@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,6 +15,7 @@ from binforge.llm import phrases
 from binforge.llm.jaccard_join import shingle_set, similar_groups
 from binforge.llm.phrases import Frequent, collocations, count_pairs, words_and_cuts
 from binforge.llm.ranked_search import search, terms
+from binforge.llm.storage import saved_tables
 
 
 def lower(text: str | None) -> str:
@@ -57,6 +59,19 @@ def test_similar_sets_match_comparing_all_pairs(documents, crowd):
     assert similar_groups(docs.limit(0)).count() == 0
 
 
+def test_similar_sets_free_the_disk_as_they_go(spark, documents):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+    before, tables = shuffled(), saved_tables()
+    similar_groups(documents([(i, f"a b c d e f g h i j k l m n o p q r s t {i}") for i in range(20)]))
+    left = [folder.split("/")[-1].split("-")[0] for folder in saved_tables() if folder not in tables]
+    assert "sets" in left and "shingles" not in left and "distinct" not in left
+    deadline = time.monotonic() + 20  # Spark deletes in the background; a few tiny queries beside the saved tables keep theirs
+    while len(shuffled() - before) > 80 and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert len(shuffled() - before) <= 80
+
+
 def test_shingles_keep_the_order_of_words():
     assert len(shingle_set(b"a b c d e f", 5)) == 2
     assert len({shingle_set(text, 5).tobytes() for text in (b"a b", b"b a", b"a", b"a a", b"A  B\n")}) == 4
