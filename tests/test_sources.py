@@ -267,3 +267,20 @@ def test_collected_files_keep_any_name_and_content(spark, out_dir):
     assert pages == {(name, i, f"{{\r\n{name}" * (i % 3)) for i, name in enumerate(names)}
     manifests = {tuple(r) for r in collected.scan_install_manifests(spark, f"{out_dir}/manifests").collect()}
     assert manifests == {(name, names[-i], name, f"{{\r\n{name}" * (i % 3)) for i, name in enumerate(names)}
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, out_dir):
+    from binforge.sources import collected
+
+    for i in range(100):
+        os.makedirs(f"{out_dir}/p{i}/1.0.0")
+        with open(f"{out_dir}/p{i}/1.0.0/x.json", "w", encoding="utf-8") as file:
+            file.write("{}" if i % 10 else "")
+    context = spark.sparkContext
+    context.setJobGroup(out_dir, "list collected files")
+    manifests = collected.scan_install_manifests(spark, out_dir)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(out_dir) for stage in tracker.getJobInfo(job).stageIds]
+    context.setJobGroup("", "")
+    assert 0 < sum(stage.numTasks for stage in stages) <= 2 * context.defaultParallelism
+    assert sorted(row.manifest for row in manifests.collect()) == [""] * 10 + ["{}"] * 90
